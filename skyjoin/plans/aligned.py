@@ -127,3 +127,28 @@ def multi_survey_statistics(spark: SparkSession, folder: str, tolerance: float =
             F.lit(s).alias("survey"), "nearest_matches")
         per = row if per is None else per.unionByName(row)
     return per.crossJoin(n_kept)
+
+
+# Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: same-cell
+# nearest images and photometric objects of each spectrum by brute force, and
+# the spectra both match.
+MULTI_SURVEY_STATISTICS_SQL = """,
+phot_pub AS (
+  SELECT CAST(object_id AS VARCHAR) AS object_id, object_id AS id_num, ra, dec, healpix FROM phot_catalog
+  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
+    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+others AS (SELECT 'images' AS survey, object_id, id_num, ra, dec, healpix FROM img_pub
+           UNION ALL SELECT 'phot', object_id, id_num, ra, dec, healpix FROM phot_pub),
+pairs AS (
+  SELECT o.survey, s.object_id AS spec_id, s.healpix AS spec_healpix, o.id_num, o.healpix AS o_healpix,
+    degrees(2 * asin(sqrt(least(1, pow(sin(radians(o.dec - s.dec) / 2), 2)
+      + cos(radians(s.dec)) * cos(radians(o.dec)) * pow(sin(radians(o.ra - s.ra) / 2), 2))))) * 3600 AS sep
+  FROM spec_pub s JOIN others o ON abs(s.dec - o.dec) < 0.01),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY survey, spec_id ORDER BY sep, id_num) AS rn
+                 FROM pairs WHERE sep < 1.0) WHERE rn = 1 AND spec_healpix = o_healpix),
+kept AS (SELECT spec_id FROM best GROUP BY spec_id HAVING count(DISTINCT survey) = 2)
+SELECT s.survey, count(b.spec_id) AS nearest_matches, (SELECT count(*) FROM kept) AS kept_records
+FROM (SELECT unnest(['images', 'phot']) AS survey) s LEFT JOIN best b ON b.survey = s.survey
+GROUP BY s.survey
+"""

@@ -335,3 +335,63 @@ def custom_matcher(spark: SparkSession, folder: str, matcher: Matcher | None = N
 def matched_catalog_on_index(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     spec, img = _lazy_indexes(spark, folder)
     return matched_catalog(positional_matcher(radius, same_cell_rule=False)(spec, img))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: index
+# rows ranked within each cell by id text, groups of 10000.
+# ---------------------------------------------------------------------------
+
+INDEX_ROWS_SQL = """,
+idx AS (
+  SELECT 'spectra' AS survey, object_id, CAST(ra AS FLOAT) AS ra, CAST(dec AS FLOAT) AS dec,
+    CAST(healpix AS INTEGER) AS healpix,
+    CAST((row_number() OVER (PARTITION BY healpix ORDER BY object_id) - 1) // 10000 AS SMALLINT) AS object_group_id
+  FROM spec_pub
+  UNION ALL
+  SELECT 'images', object_id, CAST(ra AS FLOAT), CAST(dec AS FLOAT), CAST(healpix AS INTEGER),
+    CAST((row_number() OVER (PARTITION BY healpix ORDER BY object_id) - 1) // 10000 AS SMALLINT)
+  FROM img_pub)
+"""
+
+INDEX_SURVEYS_SQL = INDEX_ROWS_SQL + """
+SELECT * FROM idx
+"""
+
+LIST_PARTITIONS_SQL = INDEX_ROWS_SQL + """
+SELECT survey, healpix, object_group_id, count(*) AS n_objects FROM idx GROUP BY ALL
+"""
+
+# Appended to PUBLISHED_SURVEYS_SQL + SPECTRA_IMAGES_NEAREST_SQL.
+MATCHED_PARTITIONS_SQL = INDEX_ROWS_SQL + """,
+fin AS (SELECT * FROM nearest WHERE spec_healpix = img_healpix),
+contributed AS (
+  SELECT DISTINCT 'spectra' AS survey, spec_object_id AS object_id FROM fin
+  UNION ALL SELECT DISTINCT 'images', img_object_id FROM fin)
+SELECT i.survey, i.healpix, i.object_group_id, count(DISTINCT i.object_id) AS n_matched
+FROM idx i JOIN contributed c ON c.survey = i.survey AND c.object_id = i.object_id
+GROUP BY ALL
+"""
+
+INDEX_PRUNING_REPORT_SQL = INDEX_ROWS_SQL + """,
+fin AS (SELECT * FROM nearest WHERE spec_healpix = img_healpix),
+contributed AS (
+  SELECT DISTINCT 'spectra' AS survey, spec_object_id AS object_id FROM fin
+  UNION ALL SELECT DISTINCT 'images', img_object_id FROM fin),
+parts AS (SELECT survey, healpix, object_group_id, count(*) AS n_objects FROM idx GROUP BY ALL),
+needed AS (
+  SELECT DISTINCT i.survey, i.healpix, i.object_group_id
+  FROM idx i JOIN contributed c ON c.survey = i.survey AND c.object_id = i.object_id)
+SELECT p.survey, count(*) AS partitions_total, count(n.survey) AS partitions_needed,
+  sum(p.n_objects) AS rows_total, coalesce(sum(p.n_objects) FILTER (WHERE n.survey IS NOT NULL), 0) AS rows_needed
+FROM parts p LEFT JOIN needed n
+  ON n.survey = p.survey AND n.healpix = p.healpix AND n.object_group_id = p.object_group_id
+GROUP BY p.survey
+"""
+
+# Standalone.
+ASSIGN_GROUPS_SQL = """
+SELECT object_id, healpix,
+  CAST((row_number() OVER (PARTITION BY healpix ORDER BY object_id) - 1) // 10000 AS INTEGER) AS object_group_id
+FROM phot_catalog
+"""

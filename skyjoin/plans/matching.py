@@ -259,3 +259,143 @@ def expand_neighbor_cells(spark: SparkSession, folder: str, nside: int = 16) ->
     """Each photometric row copied to its own cell and every adjacent cell."""
     phot = read_table(spark, folder, "phot_catalog").where(F.col("healpix").isNotNull())
     return expand_neighbors(phot.select("object_id", "healpix"), "healpix", nside)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).  Each is appended to PUBLISHED_SURVEYS_SQL
+# followed by SPECTRA_IMAGES_NEAREST_SQL (brute-force pairs ``inside`` and
+# ``nearest`` at 1 arcsecond), except where noted.
+# ---------------------------------------------------------------------------
+
+RADIUS_PAIRS_SQL = """
+SELECT spec_object_id, img_object_id, sep_arcsec, spec_healpix = img_healpix AS same_cell FROM inside
+"""
+
+NEAREST_MATCH_SQL = """
+SELECT spec_object_id, img_object_id, sep_arcsec FROM nearest
+"""
+
+SAME_CELL_MATCHES_SQL = """
+SELECT spec_object_id, img_object_id, spec_healpix AS healpix, sep_arcsec
+FROM nearest WHERE spec_healpix = img_healpix
+"""
+
+MATCH_COUNT_SQL = """
+SELECT count(*) AS n_rows FROM nearest WHERE spec_healpix = img_healpix
+"""
+
+COMPARE_MATCH_METHODS_SQL = """
+SELECT spec_object_id, spec_healpix = img_healpix AS in_same_cell, true AS in_border_aware,
+  img_object_id, sep_arcsec, spec_healpix, img_healpix
+FROM nearest
+"""
+
+CROSS_MATCH_ACROSS_BORDERS_SQL = """
+SELECT spec_object_id, img_object_id, spec_healpix, img_healpix, spec_object_id AS object_id,
+  CASE WHEN abs(spec_ra - img_ra) > 180 THEN ((spec_ra + img_ra) / 2 + 180) % 360
+       ELSE (spec_ra + img_ra) / 2 END AS ra,
+  (spec_dec + img_dec) / 2 AS dec, spec_healpix AS healpix, sep_arcsec,
+  spec_healpix <> img_healpix AS crosses_border
+FROM nearest
+"""
+
+BORDER_LOSS_REPORT_SQL = """
+SELECT n.spec_object_id, n.img_object_id, n.spec_healpix, n.img_healpix, n.sep_arcsec,
+  EXISTS (SELECT 1 FROM inside p WHERE p.spec_object_id = n.spec_object_id
+          AND p.img_healpix = p.spec_healpix) AS same_cell_alternative
+FROM nearest n WHERE n.spec_healpix <> n.img_healpix
+"""
+
+RA_WRAP_MATCHES_SQL = """
+SELECT spec_object_id, img_object_id, spec_ra, img_ra,
+  ((spec_ra + img_ra) / 2 + 180) % 360 AS ra, (spec_ra + img_ra) / 2 AS ra_plain_mean
+FROM nearest WHERE spec_healpix = img_healpix AND abs(spec_ra - img_ra) > 180
+"""
+
+MATCHES_PER_CELL_SQL = """,
+cells AS (SELECT healpix FROM spec_pub UNION SELECT healpix FROM img_pub)
+SELECT c.healpix,
+  (SELECT count(*) FROM spec_pub s WHERE s.healpix = c.healpix) AS n_spectra,
+  (SELECT count(*) FROM img_pub i WHERE i.healpix = c.healpix) AS n_images,
+  (SELECT count(*) FROM nearest n WHERE n.spec_healpix = n.img_healpix AND n.spec_healpix = c.healpix) AS n_matches
+FROM cells c
+"""
+
+SHARED_COUNTERPARTS_SQL = """
+SELECT img_object_id, count(*) AS n_spectra, list_sort(list(spec_object_id)) AS spec_object_ids
+FROM nearest WHERE spec_healpix = img_healpix
+GROUP BY img_object_id HAVING count(*) >= 2
+"""
+
+AMBIGUOUS_MATCHES_SQL = """,
+ranked AS (
+  SELECT spec_object_id, img_object_id, sep_arcsec,
+    row_number() OVER (PARTITION BY spec_object_id ORDER BY sep_arcsec, img_id_num) AS rn,
+    count(*) OVER (PARTITION BY spec_object_id) AS n
+  FROM inside)
+SELECT a.spec_object_id, CAST(a.n AS INTEGER) AS n_candidates, a.img_object_id AS nearest_img_object_id,
+  b.sep_arcsec AS second_sep_arcsec
+FROM ranked a JOIN ranked b ON a.spec_object_id = b.spec_object_id AND b.rn = 2
+WHERE a.rn = 1 AND a.n >= 2
+"""
+
+# Appended to PUBLISHED_SURVEYS_SQL only: brute-force pairs up to 3 arcseconds, then the
+# nearest per spectrum at each radius of the sweep.
+MATCH_RADIUS_SWEEP_SQL = """,
+radii AS (SELECT unnest([0.5, 1.0, 2.0, 3.0]) AS radius_arcsec),
+pairs AS (
+  SELECT s.object_id AS spec_object_id, s.healpix AS spec_healpix, i.id_num AS img_id_num,
+    i.healpix AS img_healpix,
+    degrees(2 * asin(sqrt(least(1, pow(sin(radians(i.dec - s.dec) / 2), 2)
+      + cos(radians(s.dec)) * cos(radians(i.dec)) * pow(sin(radians(i.ra - s.ra) / 2), 2))))) * 3600
+      AS sep_arcsec
+  FROM spec_pub s, img_pub i WHERE abs(s.dec - i.dec) < 0.01),
+best AS (
+  SELECT * FROM (
+    SELECT r.radius_arcsec, p.*, row_number() OVER (PARTITION BY r.radius_arcsec, p.spec_object_id
+                                                    ORDER BY p.sep_arcsec, p.img_id_num) AS rn
+    FROM radii r JOIN pairs p ON p.sep_arcsec < r.radius_arcsec) WHERE rn = 1)
+SELECT r.radius_arcsec,
+  count(b.spec_object_id) AS initial_matches,
+  count(b.spec_object_id) FILTER (WHERE b.spec_healpix <> b.img_healpix) AS lost_at_borders,
+  count(b.spec_object_id) FILTER (WHERE b.spec_healpix = b.img_healpix) AS final_matches
+FROM radii r LEFT JOIN best b ON b.radius_arcsec = r.radius_arcsec
+GROUP BY r.radius_arcsec
+"""
+
+# Appended to PUBLISHED_SURVEYS_SQL only; LEFT_SIDE is replaced by spec_pub or img_pub and
+# PREFIX by spec or img.
+PHOT_MATCH_SQL_TEMPLATE = """,
+phot_pub AS (
+  SELECT object_id, ra, dec, healpix FROM phot_catalog
+  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
+    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+pairs AS (
+  SELECT l.object_id AS PREFIX_object_id, l.ra AS PREFIX_ra, l.dec AS PREFIX_dec, l.healpix AS PREFIX_healpix,
+    p.object_id AS phot_object_id, p.ra AS phot_ra, p.dec AS phot_dec, p.healpix AS phot_healpix,
+    degrees(2 * asin(sqrt(least(1, pow(sin(radians(p.dec - l.dec) / 2), 2)
+      + cos(radians(l.dec)) * cos(radians(p.dec)) * pow(sin(radians(p.ra - l.ra) / 2), 2))))) * 3600
+      AS sep_arcsec
+  FROM LEFT_SIDE l, phot_pub p WHERE abs(l.dec - p.dec) < 0.01),
+nearest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY PREFIX_object_id ORDER BY sep_arcsec, phot_object_id) AS rn
+    FROM pairs WHERE sep_arcsec < 1.0) WHERE rn = 1)
+SELECT PREFIX_object_id, PREFIX_ra, PREFIX_dec, PREFIX_healpix, phot_object_id, phot_ra, phot_dec, phot_healpix,
+  CASE WHEN abs(PREFIX_ra - phot_ra) > 180 THEN ((PREFIX_ra + phot_ra) / 2 + 180) % 360
+       ELSE (PREFIX_ra + phot_ra) / 2 END AS ra,
+  (PREFIX_dec + phot_dec) / 2 AS dec, PREFIX_healpix AS healpix, sep_arcsec
+FROM nearest WHERE PREFIX_healpix = phot_healpix
+"""
+
+CROSS_MATCH_SPECTRA_PHOT_SQL = PHOT_MATCH_SQL_TEMPLATE.replace("LEFT_SIDE", "spec_pub").replace("PREFIX", "spec")
+CROSS_MATCH_IMAGES_PHOT_SQL = PHOT_MATCH_SQL_TEMPLATE.replace("LEFT_SIDE", "img_pub").replace("PREFIX", "img")
+
+# Appended to nothing: reads phot_catalog directly.
+SKY_POSITIONS_SQL = """
+SELECT object_id, cos(radians(dec)) * cos(radians(ra)) AS x, cos(radians(dec)) * sin(radians(ra)) AS y,
+  sin(radians(dec)) AS z
+FROM phot_catalog
+WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
+  AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90
+"""

@@ -43,7 +43,7 @@ from skyjoin.plans.published import (
 from skyjoin.session import new_run_dir
 from skyjoin.sources.configs import config_patterns, matches_any_glob
 from skyjoin.sources.sinks import read_dataset, write_dataset
-from skyjoin.sources.tables import SPECTRUM_ARRAYS, read_table
+from skyjoin.sources.tables import IMAGE_MEASUREMENTS, SPECTRUM_ARRAYS, read_table
 
 SURVEY_TABLES = {"spectra": "spec_raw", "images": "img_raw"}
 
@@ -455,3 +455,192 @@ def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
         for c in rows.columns if c != "object_id"])
     old = accepted(earliest, SHAPED_SPECTRA_COLUMNS)
     return compare_datasets_of(old, new)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Those that continue a WITH clause are appended to PUBLISHED_SURVEYS_SQL.
+# ---------------------------------------------------------------------------
+
+def _unusable_sql(t: str) -> str:
+    return (f"NOT coalesce({t}.ra IS NOT NULL AND {t}.dec IS NOT NULL AND NOT isnan({t}.ra) AND NOT isnan({t}.dec)"
+            f" AND {t}.ra >= 0 AND {t}.ra < 360 AND {t}.dec >= -90 AND {t}.dec <= 90, false)")
+
+
+QUARANTINE_REPORT_SQL = f""",
+quarantined AS (
+  SELECT 'spectra' AS survey, s.object_id,
+    CASE WHEN NOT s.valid THEN 'bad_arrays' WHEN c.object_id IS NULL THEN 'no_entry'
+         WHEN c.n_entries > 1 THEN 'repeated_entries' WHEN {_unusable_sql('c')} THEN 'bad_position' END AS reason,
+    s.source_file
+  FROM spec_latest s LEFT JOIN spec_cat c ON s.object_id = c.object_id
+  UNION ALL
+  SELECT 'images', i.object_id,
+    CASE WHEN NOT i.valid THEN 'bad_arrays' WHEN c.object_id IS NULL THEN 'no_entry'
+         WHEN c.n_entries > 1 THEN 'repeated_entries' WHEN {_unusable_sql('c')} THEN 'bad_position' END,
+    i.source_file
+  FROM img_latest i LEFT JOIN img_cat c ON i.id_num = c.object_id)
+SELECT * FROM quarantined WHERE reason IS NOT NULL
+"""
+
+SCAN_CATALOG_SQL = """
+SELECT 'spectra' AS survey, object_id, ra, dec, healpix FROM spec_pub
+UNION ALL SELECT 'images', object_id, ra, dec, healpix FROM img_pub
+"""
+
+PROJECT_COLUMNS_SQL = """
+SELECT object_id, ra, dec, healpix FROM spec_pub
+"""
+
+FETCH_REQUESTED_OBJECTS_SQL = """,
+cat AS (SELECT 'spectra' AS survey, object_id, ra, dec, healpix FROM spec_pub
+        UNION ALL SELECT 'images', object_id, ra, dec, healpix FROM img_pub)
+SELECT q.ordinal, q.request_id, q.survey, c.object_id, c.ra, c.dec, c.healpix
+FROM id_requests q JOIN cat c ON c.survey = q.survey AND c.object_id =
+  CASE WHEN q.survey = 'spectra' THEN trim(q.object_id, 'b''')
+       ELSE CAST(TRY_CAST(trim(q.object_id) AS BIGINT) AS VARCHAR) END
+ORDER BY q.ordinal
+"""
+
+PUBLISHED_PER_CELL_SQL = """,
+phot_pub AS (
+  SELECT healpix FROM phot_catalog
+  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
+    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+cells AS (SELECT 'spectra' AS survey, healpix FROM spec_pub UNION ALL SELECT 'images', healpix FROM img_pub
+          UNION ALL SELECT 'phot', healpix FROM phot_pub),
+counts AS (SELECT survey, healpix, count(*) AS n_objects FROM cells GROUP BY ALL)
+SELECT survey, healpix, n_objects, n_objects / sum(n_objects) OVER (PARTITION BY survey) AS share FROM counts
+"""
+
+# Standalone statements (no WITH clause before them).
+DELIVERY_REPORT_SQL = """
+WITH raw_rows AS (
+  SELECT 'spectra' AS survey, trim(object_id, 'b''') AS key, source_file, healpix, arrived_at FROM spec_raw
+  UNION ALL SELECT 'images', CAST(object_id AS VARCHAR), source_file, healpix, arrived_at FROM img_raw),
+latest AS (
+  SELECT survey, key, source_file AS latest_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY survey, key ORDER BY arrived_at DESC, source_file DESC) AS rn
+    FROM raw_rows) WHERE rn = 1),
+per_obj AS (SELECT survey, source_file, key, count(*) AS n FROM raw_rows GROUP BY ALL),
+objs AS (
+  SELECT p.survey, p.source_file, sum(p.n - 1) AS n_exact_repeats,
+    count(*) FILTER (WHERE l.latest_file <> p.source_file) AS n_superseded
+  FROM per_obj p JOIN latest l ON l.survey = p.survey AND l.key = p.key GROUP BY ALL),
+files AS (
+  SELECT survey, source_file, min(healpix) AS healpix, min(arrived_at) AS arrived_at, count(*) AS n_rows
+  FROM raw_rows GROUP BY ALL)
+SELECT f.survey, f.source_file, f.healpix, f.arrived_at, f.n_rows, o.n_exact_repeats, o.n_superseded
+FROM files f JOIN objs o ON o.survey = f.survey AND o.source_file = f.source_file
+"""
+
+SPECTRUM_SHAPE_AUDIT_SQL = """
+WITH flagged AS (
+  SELECT subsurvey, spectrum_flux,
+    (spectrum_flux IS NULL OR spectrum_ivar IS NULL OR spectrum_lsf_sigma IS NULL OR spectrum_lambda IS NULL
+     OR spectrum_mask IS NULL) AS any_null,
+    (len(spectrum_ivar) <> len(spectrum_flux) OR len(spectrum_lsf_sigma) <> len(spectrum_flux)
+     OR len(spectrum_lambda) <> len(spectrum_flux) OR len(spectrum_mask) <> len(spectrum_flux)) AS unequal
+  FROM spec_raw)
+SELECT subsurvey, count(*) AS n_rows,
+  count(*) FILTER (WHERE NOT any_null AND unequal) AS n_unequal_lengths,
+  count(*) FILTER (WHERE any_null) AS n_null_arrays,
+  CAST(min(len(spectrum_flux)) AS INTEGER) AS min_samples,
+  CAST(max(len(spectrum_flux)) AS INTEGER) AS max_samples,
+  count(*) FILTER (WHERE list_bool_or(list_transform(spectrum_flux, lambda x: isnan(x)))) AS n_rows_with_nan_flux
+FROM flagged GROUP BY subsurvey
+"""
+
+IMAGE_BAND_AUDIT_SQL = """
+SELECT coalesce(try(decode(b)), '?') AS band, CAST(pos AS INTEGER) AS position, count(*) AS n_rows
+FROM (SELECT unnest(image_band) AS b, generate_subscripts(image_band, 1) AS pos FROM img_raw)
+GROUP BY ALL
+"""
+
+
+def _catalog_quality_sql(t: str) -> str:
+    return f"""
+SELECT '{t}' AS catalog, count(*) AS n_rows,
+  count(*) FILTER (WHERE ra IS NULL OR dec IS NULL) AS null_position_rows,
+  count(*) FILTER (WHERE isnan(ra) OR isnan(dec)) AS nan_position_rows,
+  count(*) FILTER (WHERE (isfinite(ra) AND (ra < 0 OR ra >= 360)) OR (isfinite(dec) AND (dec < -90 OR dec > 90)))
+    AS out_of_range_rows,
+  (SELECT count(*) FROM (SELECT object_id FROM {t} GROUP BY object_id HAVING count(*) > 1)) AS repeated_ids,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_repeat_rows,
+  (SELECT count(*) FROM (SELECT object_id FROM {t} GROUP BY object_id
+     HAVING count(*) = 1 AND bool_and(ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
+       AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90))) AS usable_objects
+FROM {t}"""
+
+
+CATALOG_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _catalog_quality_sql(t) for t in ("spec_catalog", "img_catalog", "phot_catalog"))
+
+NORMALIZE_IDS_SQL = """
+SELECT r.raw_id, trim(r.raw_id, 'b''') AS object_id,
+  (SELECT count(*) FROM spec_catalog c WHERE c.object_id = trim(r.raw_id, 'b''')) AS catalog_entries
+FROM (SELECT DISTINCT object_id AS raw_id FROM spec_raw) r
+"""
+
+ATTACH_COORDINATES_SQL = """
+WITH cat AS (
+  SELECT object_id, count(*) AS n, any_value(ra) AS ra, any_value(dec) AS dec, any_value(healpix) AS healpix
+  FROM spec_catalog GROUP BY object_id)
+SELECT r.object_id, r.source_file, c.ra, c.dec, c.healpix
+FROM spec_raw r JOIN cat c ON c.object_id = trim(r.object_id, 'b''') WHERE c.n = 1
+"""
+
+PAIR_SEPARATION_SQL = """
+WITH cats AS (
+  SELECT 'spectra' AS survey, object_id, ra, dec FROM spec_catalog
+  UNION ALL SELECT 'images', CAST(object_id AS VARCHAR), ra, dec FROM img_catalog),
+rep AS (SELECT survey, object_id, count(*) AS n_entries FROM cats GROUP BY ALL HAVING count(*) >= 2),
+us AS (
+  SELECT c.* FROM cats c JOIN rep r ON r.survey = c.survey AND r.object_id = c.object_id
+  WHERE c.ra IS NOT NULL AND c.dec IS NOT NULL AND NOT isnan(c.ra) AND NOT isnan(c.dec)
+    AND c.ra >= 0 AND c.ra < 360 AND c.dec >= -90 AND c.dec <= 90),
+nu AS (SELECT survey, object_id, count(*) AS n FROM us GROUP BY ALL),
+sep AS (
+  SELECT a.survey, a.object_id,
+    max(degrees(2 * asin(sqrt(least(1, pow(sin(radians(b.dec - a.dec) / 2), 2)
+      + cos(radians(a.dec)) * cos(radians(b.dec)) * pow(sin(radians(b.ra - a.ra) / 2), 2))))) * 3600) AS m
+  FROM us a JOIN us b ON a.survey = b.survey AND a.object_id = b.object_id GROUP BY ALL)
+SELECT r.survey, r.object_id, r.n_entries, CASE WHEN coalesce(nu.n, 0) >= 2 THEN sep.m END AS max_sep_arcsec
+FROM rep r LEFT JOIN nu ON nu.survey = r.survey AND nu.object_id = r.object_id
+LEFT JOIN sep ON sep.survey = r.survey AND sep.object_id = r.object_id
+"""
+
+FLAGS_TO_BOOLEAN_SQL = """
+SELECT object_id, source_file, ZWARNING <> 0 AS ZWARNING FROM spec_raw
+"""
+
+STRINGIFY_IDS_SQL = """
+SELECT CAST(object_id AS VARCHAR) AS object_id, source_file FROM img_raw
+"""
+
+UNPACK_BAND_FLUXES_SQL = "SELECT object_id, source_file, " + ", ".join(
+    f"CAST({v}[{i}] AS FLOAT) AS {v}_{b}"
+    for v in ("SPECTROFLUX", "SPECTROFLUX_IVAR", "SPECTROSYNFLUX", "SPECTROSYNFLUX_IVAR")
+    for i, b in enumerate("UGRIZ", start=1)) + " FROM spec_raw"
+
+CAST_MEASUREMENTS_SQL = "SELECT object_id, source_file, " + ", ".join(
+    f"CAST({c} AS FLOAT) AS {c}" for c in IMAGE_MEASUREMENTS) + " FROM img_raw"
+
+SCAN_CELLS_SQL = """
+SELECT * FROM spec_raw WHERE healpix IN (1175, 1703)
+"""
+
+SCAN_SUBSURVEY_SQL = """
+SELECT r.* FROM spec_raw r
+WHERE EXISTS (SELECT 1 FROM survey_configs c
+              WHERE c.config_name = 'all' AND c.survey = 'spectra' AND c.pattern IS NOT NULL
+                AND regexp_full_match(r.source_file, replace(replace(c.pattern, '.', '\\.'), '*', '[^/]*')))
+"""
+
+SCAN_SPLIT_SQL = """
+SELECT 'all' AS config_name, 'train' AS split, r.source_file, count(*) AS n_rows FROM spec_raw r
+WHERE EXISTS (SELECT 1 FROM survey_configs c
+              WHERE c.config_name = 'all' AND c.split = 'train' AND c.pattern IS NOT NULL
+                AND regexp_full_match(r.source_file, replace(replace(c.pattern, '.', '\\.'), '*', '[^/]*')))
+GROUP BY r.source_file
+"""
