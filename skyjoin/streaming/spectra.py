@@ -90,9 +90,12 @@ def stream_ingest(spark: SparkSession, source: str, paths: StreamPaths, *, file_
 
 
 def _published_images_fixed(spark: SparkSession, folder: str, root: str) -> str:
+    """The image survey held fixed for a stream: written on the first start, reused on restarts."""
     from skyjoin.plans.published import published_images
-    return write_dataset(published_images(spark, folder), f"{root}/images",
-                         description="Image survey held fixed for the stream.")
+    path = f"{root}/images"
+    if read_table_or_none(spark, path) is None:
+        write_dataset(published_images(spark, folder), path, description="Image survey held fixed for the stream.")
+    return path
 
 
 def stream_cross_match(spark: SparkSession, source: str, folder: str, paths: StreamPaths, *,
