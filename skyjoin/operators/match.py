@@ -6,7 +6,7 @@ equi-join keys from a grid of cubes over the unit sphere:
 
 1. each position becomes the unit vector (x, y, z);
 2. ``c`` is the chord of the radius (slightly padded) and ``w = k * c``
-   (k >= 2) the cube width;
+   (k >= 2, default 4) the cube width;
 3. a right row gets one key, ``floor(v / w)`` on each axis;
 4. a left row gets every key from ``floor((v - c) / w)`` to
    ``floor((v + c) / w)`` on each axis: at most two per axis, eight in all;
@@ -15,7 +15,10 @@ equi-join keys from a grid of cubes over the unit sphere:
 Every pair closer than the radius meets on exactly one key, so no pair is
 produced twice and RA = 0 and the poles need no special case.  The keys do
 not depend on the catalogs' HEALPix cells, so crowded cells do not become hot
-join keys, and AQE's skew-join splitting handles hot cubes.
+join keys, and AQE's skew-join splitting handles hot cubes.  A narrow cube
+(k = 4) keeps candidate pairs close to true pairs in crowded fields: a left
+row lands in about (1 + 2/k)^3 = 3.4 cubes, and a cube holds (k/16)^3 = 1/64
+of the objects a 16-chord cube would.
 
 ``nearest`` keeps, per left object, the pair with the smallest separation
 (ties to the smaller right id).  It is an aggregation, so partial aggregation
@@ -45,7 +48,7 @@ def _check_radius(radius_arcsec: float) -> None:
 
 def radius_pairs(left: DataFrame, right: DataFrame, radius_arcsec: float = 1.0, *,
                  left_prefix: str = "left_", right_prefix: str = "right_",
-                 cube_factor: float = 16.0) -> DataFrame:
+                 cube_factor: float = 4.0) -> DataFrame:
     """Every (left, right) pair whose great-circle separation is strictly below the radius.
 
     Both inputs need ``ra`` and ``dec`` in degrees; all their columns are kept,
@@ -91,6 +94,18 @@ def nearest(pairs: DataFrame, left_cols: Sequence[str], right_cols: Sequence[str
                       F.col("__best.sep_arcsec").alias("sep_arcsec"))
 
 
+def collapse_copies(right: DataFrame, tie: str, keep: Sequence[str]) -> DataFrame:
+    """One right row per exact position: the one a nearest search would pick (smallest ``tie``).
+
+    Rows at one position are equally near to every left object, so only the
+    tie winner can ever be chosen; dropping the others is exact and stops
+    piles of copies from multiplying candidate pairs.
+    """
+    best = F.min(F.struct(F.col(tie).alias(tie), *[F.col(c) for c in keep if c not in (tie, "ra", "dec")]))
+    agg = right.groupBy("ra", "dec").agg(best.alias("__b"))
+    return agg.select(*[F.col(f"__b.{c}").alias(c) if c not in ("ra", "dec") else F.col(c) for c in keep])
+
+
 def with_pair_center(df: DataFrame, left_prefix: str, right_prefix: str, wrap_ra: bool = True) -> DataFrame:
     """Add ra, dec: the mean position of both sides (wrap-aware in RA by default)."""
     return df.withColumns({

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyjoin.functions.sky import usable_position
-from skyjoin.operators.match import nearest, radius_pairs, with_pair_center
+from skyjoin.operators.match import collapse_copies, nearest, radius_pairs, with_pair_center
 from skyjoin.operators.match import match_statistics as _match_statistics
 from skyjoin.plans.published import (
     PUBLISHED_IMAGE_COLUMNS,
@@ -29,7 +29,7 @@ from skyjoin.sources.tables import IMAGE_MEASUREMENTS, SPECTRUM_FLOATS, read_tab
 DEFAULT_RADIUS = 1.0
 # Largest number of matched pairs sent to every task to filter payload scans
 # without a shuffle; beyond it the payload joins are sort-merge joins.
-MAX_BROADCAST_PAIRS = 2_000_000
+MAX_BROADCAST_PAIRS = 500_000
 
 SIDE_COLUMNS = ("object_id", "ra", "dec", "healpix")
 MATCHED_CATALOG_COLUMNS = [
@@ -54,6 +54,7 @@ def nearest_pairs(left: DataFrame, right: DataFrame, radius_arcsec: float, lp: s
     Inputs carry ``object_id, ra, dec, healpix`` (right also ``right_tie``);
     output columns are prefixed ``lp`` / ``rp`` plus ``sep_arcsec``.
     """
+    right = collapse_copies(right, right_tie, right.columns)
     pairs = radius_pairs(left, right, radius_arcsec, left_prefix=lp, right_prefix=rp)
     left_cols = [f"{lp}{c}" for c in SIDE_COLUMNS]
     right_cols = [f"{rp}{c}" for c in SIDE_COLUMNS]

@@ -38,7 +38,7 @@ from skyjoin.plans.published import (
     thin_spectra,
 )
 from skyjoin.session import new_run_dir
-from skyjoin.sources.sinks import write_description
+from skyjoin.sources.sinks import write_dataset, write_description
 from skyjoin.sources.tables import read_table
 
 INDEX_FOLDER = "_index"
@@ -93,13 +93,21 @@ def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, pa
 
 def build_layouts(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP,
                   run: str | None = None) -> dict[str, str]:
-    """Lay out both published surveys with their indexes; returns the folder of each."""
+    """Publish both surveys, lay each out with its index; returns the layout folder of each.
+
+    The published rows are written once and both the index (a thin scan) and
+    the layout (the payload) are read back from that dataset, so the raw
+    deliveries are aggregated only once per survey.
+    """
     run = run or new_run_dir(spark, "index_surveys")
     out = {}
-    for survey, pub, thin in (("spectra", published_spectra, thin_spectra),
-                              ("images", published_images, thin_images)):
-        index = index_rows(thin(spark, folder), objects_per_group)
-        out[survey] = write_layout(spark, pub(spark, folder), index, f"{run}/{survey}",
+    for survey, pub in (("spectra", published_spectra), ("images", published_images)):
+        published = pub(spark, folder)
+        path = write_dataset(published, f"{run}/{survey}_published",
+                             description=f"Published {survey}, input of the {survey} layout.")
+        published = spark.read.schema(published.schema).parquet(path)
+        index = index_rows(published.select("object_id", "ra", "dec", "healpix"), objects_per_group)
+        out[survey] = write_layout(spark, published, index, f"{run}/{survey}",
                                    f"Published {survey} laid out by cell and object group.")
         validate_index(read_index(spark, out[survey]), survey).collect()
     return out
