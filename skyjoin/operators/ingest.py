@@ -5,17 +5,19 @@ re-processed ``.v2`` files.  Ingest keeps, per object, the row of the latest
 delivery (latest ``arrived_at``, then greatest ``source_file``) and sends it
 to quarantine when its arrays are unusable.
 
-The selection is an aggregation with ``max_by``, not a window: partial
-aggregation runs before the shuffle, so an object delivered very many times
-(or a hot key holding a large share of rows) is reduced on the map side and
-never lands whole in one task.
+The selection is a top-1 per key, ``row_number() = 1`` over the delivery
+order.  Spark plans it with a partial group limit before the shuffle, so
+each map task forwards at most one row per object: an object delivered very
+many times (or a hot key holding a large share of rows) is reduced on the
+map side and never lands whole in one task.  Unused columns are pruned
+below the window, so thin queries never move payloads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyjoin.operators.shaping import shaped_image_rows, shaped_spectrum_rows
@@ -27,17 +29,16 @@ SHAPED_SPECTRA_COLUMNS = ["object_id", "spectrum", *SPECTRUM_FLOATS, "ZWARNING",
 SHAPED_IMAGE_COLUMNS = ["object_id", "image", *IMAGE_MEASUREMENTS, "healpix"]
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
-    """One row per key: the values of the row with the greatest ``order`` tuple.
+def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = DELIVERY_ORDER,
+                latest: bool = True) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` tuple (the smallest with ``latest=False``).
 
     Rows that tie on the key and the order tuple must be identical (exact
-    repeats), so taking each column by the same ordering yields one
-    consistent row.  Columns a later step does not use are pruned away.
+    repeats), so whichever of them is kept, the result is the same.
     """
-    rank = F.struct(*[F.col(c) for c in order])
-    values = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.col(c), rank).alias(c) for c in values]
-    return df.groupBy(*keys).agg(*aggs)
+    sort = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def latest_spectra(raw: DataFrame, keys: Sequence[str] = ("object_id",)) -> DataFrame:

@@ -450,9 +450,7 @@ def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest-delivery shaping against latest-delivery shaping of the spectra."""
     rows = shaping.shaped_spectrum_rows(read_table(spark, folder, "spec_raw"))
     new = accepted(latest_rows(rows, ["object_id"]), SHAPED_SPECTRA_COLUMNS)
-    earliest = rows.groupBy("object_id").agg(*[
-        F.min_by(F.col(c), F.struct("arrived_at", "source_file")).alias(c)
-        for c in rows.columns if c != "object_id"])
+    earliest = latest_rows(rows, ["object_id"], latest=False)
     old = accepted(earliest, SHAPED_SPECTRA_COLUMNS)
     return compare_datasets_of(old, new)
 

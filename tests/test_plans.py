@@ -22,7 +22,7 @@ def test_thin_scan_reads_no_measurements(spark, data_dir):
 
 def test_pruned_layout_read_filters_partitions(spark, data_dir):
     df = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01")
-    plan = plan_text(df)
-    assert "PartitionFilters: [" in plan and "isnotnull" in plan or "In(" in plan or "INSET" in plan.upper()
+    scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
+    assert scan and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scan)
     everything = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01", prune=False)
-    assert df.count() < everything.count()
+    assert 0 < df.count() < everything.count()
