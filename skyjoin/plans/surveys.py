@@ -373,8 +373,9 @@ def select_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, folder: str, columns: Sequence[str] = DEFAULT_MATCH_COLUMNS) -> DataFrame:
-    """Published spectra restricted to the given columns before matching."""
-    return select_exact(published_spectra(spark, folder), columns)
+    """Published spectra restricted to the given columns before matching; the id comes first."""
+    ordered = [c for c in columns if c == "object_id"] + [c for c in columns if c != "object_id"]
+    return select_exact(published_spectra(spark, folder), ordered)
 
 
 def filter_rows(spark: SparkSession, folder: str, limit: float = 22.5) -> DataFrame:

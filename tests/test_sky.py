@@ -132,3 +132,12 @@ def test_chord_grid_handles_poles(spark):
     rows = _match(spark, [("1", 0.0, 90.0)], [r for r in ring], same_cell=False)
     assert len(rows) == 1 and rows[0].sep_arcsec == pytest.approx(0.4, abs=1e-6)
     assert math.isfinite(rows[0].sep_arcsec)
+
+
+@pytest.mark.parametrize("table", ["phot_catalog", "spec_catalog", "img_catalog"])
+def test_computed_cells_equal_catalog_cells(spark, data_dir, table):
+    from skyjoin.functions.sky import usable_position
+    from skyjoin.sources.tables import read_table
+    df = read_table(spark, f"{data_dir}/odd", table).where(usable_position("ra", "dec"))
+    rows = with_healpix(df, "ra", "dec", 16, "mine").select("healpix", "mine").collect()
+    assert rows and all(r.healpix == r.mine for r in rows)
