@@ -31,6 +31,16 @@ def usable_position(ra, dec) -> Column:
     )
 
 
+def finite_position(ra, dec) -> Column:
+    """True when ra and dec are finite and -90 <= dec <= 90 (ra may lie outside [0, 360))."""
+    ra, dec = _col(ra), _col(dec)
+    return F.coalesce(
+        ra.isNotNull() & dec.isNotNull() & ~F.isnan(ra) & (F.abs(ra) != float("inf"))
+        & (dec >= -90) & (dec <= 90),
+        F.lit(False),
+    )
+
+
 def unit_vector(ra, dec) -> tuple[Column, Column, Column]:
     """(x, y, z) of the point on the unit sphere."""
     r, d = F.radians(_col(ra)), F.radians(_col(dec))

@@ -135,8 +135,7 @@ def multi_survey_statistics(spark: SparkSession, folder: str, tolerance: float =
 MULTI_SURVEY_STATISTICS_SQL = """,
 phot_pub AS (
   SELECT CAST(object_id AS VARCHAR) AS object_id, object_id AS id_num, ra, dec, healpix FROM phot_catalog
-  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
-    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+  WHERE isfinite(ra) AND dec >= -90 AND dec <= 90),
 others AS (SELECT 'images' AS survey, object_id, id_num, ra, dec, healpix FROM img_pub
            UNION ALL SELECT 'phot', object_id, id_num, ra, dec, healpix FROM phot_pub),
 pairs AS (

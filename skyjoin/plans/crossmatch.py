@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyjoin.functions.sky import usable_position
+from skyjoin.functions.sky import finite_position
 from skyjoin.operators.match import collapse_copies, nearest, radius_pairs, with_pair_center
 from skyjoin.operators.match import match_statistics as _match_statistics
 from skyjoin.plans.published import (
@@ -171,9 +171,9 @@ def match_statistics(spark: SparkSession, folder: str, radius: float = DEFAULT_R
 # ---------------------------------------------------------------------------
 
 def usable_phot(spark: SparkSession, folder: str) -> DataFrame:
-    """Photometric objects with usable positions, in the thin matching layout."""
+    """Photometric objects with finite positions, in the thin matching layout."""
     phot = read_table(spark, folder, "phot_catalog")
-    return phot.where(usable_position("ra", "dec")).select(
+    return phot.where(finite_position("ra", "dec")).select(
         "object_id", "ra", "dec", "healpix", F.col("object_id").alias("id_num"))
 
 

@@ -293,7 +293,11 @@ def scan_matched_partitions(spark: SparkSession, folder: str, radius: float = DE
     schema = layout_schema(PUBLISHED_IMAGE_COLUMNS, published_images(spark, folder))
     parts = None
     if prune:
-        pairs = (matcher or positional_matcher(radius))(spec_index, img_index)
+        if matcher is None:
+            from skyjoin.plans.crossmatch import matched_catalog_spectra_images
+            pairs = matched_catalog_spectra_images(spark, folder, radius)
+        else:
+            pairs = matcher(spec_index, img_index)
         parts = matched_partitions_of(pairs, spec_index, img_index).where(F.col("survey") == "images")
     rows = read_partitions(spark, layouts["images"], schema, parts)
     return rows.select(*PUBLISHED_IMAGE_COLUMNS, GROUP_COLUMN).withColumn("healpix", F.col("healpix").cast("long"))

@@ -368,8 +368,7 @@ GROUP BY r.radius_arcsec
 PHOT_MATCH_SQL_TEMPLATE = """,
 phot_pub AS (
   SELECT object_id, ra, dec, healpix FROM phot_catalog
-  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
-    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+  WHERE isfinite(ra) AND dec >= -90 AND dec <= 90),
 pairs AS (
   SELECT l.object_id AS PREFIX_object_id, l.ra AS PREFIX_ra, l.dec AS PREFIX_dec, l.healpix AS PREFIX_healpix,
     p.object_id AS phot_object_id, p.ra AS phot_ra, p.dec AS phot_dec, p.healpix AS phot_healpix,

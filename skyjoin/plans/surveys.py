@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyjoin.functions.ids import image_id_text, normalize_spectrum_id, parse_image_id
-from skyjoin.functions.sky import separation_arcsec, usable_position
+from skyjoin.functions.sky import finite_position, separation_arcsec, usable_position
 from skyjoin.operators import shaping
 from skyjoin.operators.ingest import (
     SHAPED_IMAGE_COLUMNS,
@@ -220,7 +220,7 @@ def pair_separation(spark: SparkSession, folder: str) -> DataFrame:
     def per_catalog(name: str, survey: str) -> DataFrame:
         cat = read_table(spark, folder, name).withColumn("object_id", F.col("object_id").cast("string"))
         counts = cat.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_entries")).where("n_entries >= 2")
-        usable = cat.join(counts.select("object_id"), "object_id", "left_semi").where(usable_position("ra", "dec"))
+        usable = cat.join(counts.select("object_id"), "object_id", "left_semi").where(finite_position("ra", "dec"))
         n_usable = usable.groupBy("object_id").agg(F.count(F.lit(1)).alias("n_usable"))
         pos = usable.select("object_id", "ra", "dec").distinct()
         a, b = pos.alias("a"), pos.alias("b")
@@ -503,9 +503,7 @@ ORDER BY q.ordinal
 
 PUBLISHED_PER_CELL_SQL = """,
 phot_pub AS (
-  SELECT healpix FROM phot_catalog
-  WHERE ra IS NOT NULL AND dec IS NOT NULL AND NOT isnan(ra) AND NOT isnan(dec)
-    AND ra >= 0 AND ra < 360 AND dec >= -90 AND dec <= 90),
+  SELECT healpix FROM phot_catalog WHERE isfinite(ra) AND dec >= -90 AND dec <= 90),
 cells AS (SELECT 'spectra' AS survey, healpix FROM spec_pub UNION ALL SELECT 'images', healpix FROM img_pub
           UNION ALL SELECT 'phot', healpix FROM phot_pub),
 counts AS (SELECT survey, healpix, count(*) AS n_objects FROM cells GROUP BY ALL)
@@ -596,8 +594,7 @@ WITH cats AS (
 rep AS (SELECT survey, object_id, count(*) AS n_entries FROM cats GROUP BY ALL HAVING count(*) >= 2),
 us AS (
   SELECT c.* FROM cats c JOIN rep r ON r.survey = c.survey AND r.object_id = c.object_id
-  WHERE c.ra IS NOT NULL AND c.dec IS NOT NULL AND NOT isnan(c.ra) AND NOT isnan(c.dec)
-    AND c.ra >= 0 AND c.ra < 360 AND c.dec >= -90 AND c.dec <= 90),
+  WHERE isfinite(c.ra) AND c.dec >= -90 AND c.dec <= 90),
 nu AS (SELECT survey, object_id, count(*) AS n FROM us GROUP BY ALL),
 sep AS (
   SELECT a.survey, a.object_id,
