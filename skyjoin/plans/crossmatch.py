@@ -132,28 +132,28 @@ def merge_payloads(pairs: DataFrame, spectra: DataFrame, images: DataFrame,
 
 
 def cross_match_spectra_images(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """Flagship: publish both surveys, match spectra to images, merge both payloads.
-
-    Writes, below a fresh run folder: the two published datasets, the thin
-    matched pairs, the match statistics and the merged dataset with its
-    description.  Returns the merged dataset as read back.
+    """Flagship: match spectra to images on the thin path, then merge both payloads.
+
+    Payloads are materialised late: the nearest pairs are found from ids and
+    positions only and written; then the raw deliveries are cut down to the
+    matched objects (a semi-join, broadcast when the matched ids are few)
+    before the latest-delivery selection, so only matched payloads are ever
+    shuffled.  Writes, below a fresh run folder, the thin nearest pairs, the
+    match statistics and the merged dataset with its description; returns
+    the merged dataset as read back.
     """
     run = new_run_dir(spark, "cross_match_spectra_images")
-    spec_path = write_dataset(published_spectra(spark, folder), f"{run}/spectra",
-                              description="Spectra with catalog coordinates and cell.")
-    img_path = write_dataset(published_images(spark, folder), f"{run}/images",
-                             description="Image cutouts with catalog coordinates and cell.")
-    spectra = spark.read.parquet(spec_path)
-    images = spark.read.parquet(img_path)
-    near = spectra_images_nearest(
-        spark, folder, radius,
-        spectra=spectra.select(*SIDE_COLUMNS),
-        images=images.select(*SIDE_COLUMNS, F.col("object_id").cast("long").alias("id_num")))
-    near_path = write_dataset(near, f"{run}/nearest")
+    near_path = write_dataset(spectra_images_nearest(spark, folder, radius), f"{run}/nearest")
     near = spark.read.parquet(near_path)
     write_dataset(_match_statistics(near, "spec_healpix", "img_healpix"), f"{run}/statistics",
                   description=f"Match statistics of spectra x images at {radius} arcsec.")
     final = same_cell(near, "spec_", "img_")
+    spec_ids = final.select(F.col("spec_object_id").alias("object_id")).distinct()
+    img_ids = final.select(F.col("img_object_id").cast("long").alias("id_num")).distinct()
+    if final.count() <= MAX_BROADCAST_PAIRS:
+        spec_ids, img_ids = F.broadcast(spec_ids), F.broadcast(img_ids)
+    spectra = published_spectra(spark, folder, only_ids=spec_ids)
+    images = published_images(spark, folder, only_ids=img_ids)
     merged = merge_payloads(final, spectra, images)
     merged_path = write_dataset(
         merged, f"{run}/merged",

@@ -18,8 +18,10 @@ from skyjoin.operators.ingest import (
     accepted,
     ingest_rejects,
     latest_images,
+    latest_rows,
     latest_spectra,
 )
+from skyjoin.operators.shaping import shaped_image_rows, shaped_spectrum_rows
 from skyjoin.operators.publish import attach_catalog, catalog_entries, publish_rejects, published
 from skyjoin.sources.tables import read_table
 
@@ -27,12 +29,21 @@ PUBLISHED_SPECTRA_COLUMNS = SHAPED_SPECTRA_COLUMNS + ["ra", "dec"]
 PUBLISHED_IMAGE_COLUMNS = SHAPED_IMAGE_COLUMNS + ["ra", "dec"]
 
 
-def spectra_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_spectra(read_table(spark, folder, "spec_raw"))
+def spectra_latest(spark: SparkSession, folder: str, only_ids: DataFrame | None = None) -> DataFrame:
+    """Latest delivery per spectrum; with ``only_ids`` (column object_id) the raw rows of other
+    objects are dropped before any payload is shuffled."""
+    if only_ids is None:
+        return latest_spectra(read_table(spark, folder, "spec_raw"))
+    rows = shaped_spectrum_rows(read_table(spark, folder, "spec_raw")).join(only_ids, "object_id", "left_semi")
+    return latest_rows(rows, ["object_id"])
 
 
-def images_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_images(read_table(spark, folder, "img_raw"))
+def images_latest(spark: SparkSession, folder: str, only_ids: DataFrame | None = None) -> DataFrame:
+    """Latest delivery per image object; ``only_ids`` (column id_num) restricts it as for spectra."""
+    if only_ids is None:
+        return latest_images(read_table(spark, folder, "img_raw"))
+    rows = shaped_image_rows(read_table(spark, folder, "img_raw")).join(only_ids, "id_num", "left_semi")
+    return latest_rows(rows, ["id_num"])
 
 
 def shaped_spectra(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +70,14 @@ def images_with_catalog(spark: SparkSession, folder: str, latest: DataFrame | No
     return attach_catalog(shaped, entries, "id_num")
 
 
-def published_spectra(spark: SparkSession, folder: str) -> DataFrame:
-    return published(spectra_with_catalog(spark, folder), SHAPED_SPECTRA_COLUMNS)
+def published_spectra(spark: SparkSession, folder: str, only_ids: DataFrame | None = None) -> DataFrame:
+    latest = spectra_latest(spark, folder, only_ids)
+    return published(spectra_with_catalog(spark, folder, latest), SHAPED_SPECTRA_COLUMNS)
 
 
-def published_images(spark: SparkSession, folder: str) -> DataFrame:
-    return published(images_with_catalog(spark, folder), SHAPED_IMAGE_COLUMNS)
+def published_images(spark: SparkSession, folder: str, only_ids: DataFrame | None = None) -> DataFrame:
+    latest = images_latest(spark, folder, only_ids)
+    return published(images_with_catalog(spark, folder, latest), SHAPED_IMAGE_COLUMNS)
 
 
 def thin_spectra(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +109,7 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the published surveys: a WITH clause that
 # defines spec_pub and img_pub with every published column used by the
-# reference queries.  Queries append their own CTEs and SELECT.
+# SQL checks.  Queries append their own CTEs and SELECT.
 PUBLISHED_SURVEYS_SQL = """
 WITH spec_rows AS (
   SELECT trim(object_id, 'b''') AS object_id, source_file, arrived_at, subsurvey,
