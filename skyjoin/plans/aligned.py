@@ -14,8 +14,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyjoin.plans.crossmatch import DEFAULT_RADIUS, nearest_pairs, same_cell, usable_phot
+from skyjoin.plans.crossmatch import DEFAULT_RADIUS, id_filter, nearest_pairs, same_cell, usable_phot
 from skyjoin.plans.published import published_images, published_spectra
+from skyjoin.session import ensure_checkpoint_dir
 from skyjoin.sources.tables import read_table
 
 PRIMARY = "spectra"
@@ -47,11 +48,22 @@ def nearest_per_survey(tables: Mapping[str, DataFrame], primary: str, others, to
 def multi_survey_match(spark: SparkSession, folder: str, primary: str = PRIMARY, others=OTHERS,
                        tolerance: float = DEFAULT_RADIUS) -> DataFrame:
     """Aligned records: one struct column per survey, for primary objects matched by every other survey."""
+    ensure_checkpoint_dir(spark)
     tables = _survey_tables(spark, folder)
     matches = nearest_per_survey(tables, primary, others, tolerance)
     ids = None
     for s in others:
         ids = matches[s] if ids is None else ids.join(matches[s], "__primary_id")
+    # Thin ids first; payloads are shaped only for the surviving objects.
+    ids = ids.checkpoint()
+    restricted = {"spectra": lambda col: published_spectra(spark, folder, only_ids=id_filter(
+                      ids.select(F.col(col).alias("object_id")))),
+                  "images": lambda col: published_images(spark, folder, only_ids=id_filter(
+                      ids.select(F.col(col).cast("long").alias("id_num"))))}
+    tables = dict(tables)
+    for s in (primary, *others):
+        if s in restricted:
+            tables[s] = restricted[s]("__primary_id" if s == primary else f"__{s}_id")
     prim = tables[primary]
     out = ids.join(prim.select(F.col("object_id").alias("__primary_id"),
                                F.struct(*prim.columns).alias(primary)), "__primary_id")

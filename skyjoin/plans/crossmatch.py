@@ -105,6 +105,12 @@ def value_map(columns: list[str]) -> F.Column:
                              F.array(*[F.col(c).cast("float") for c in columns]))
 
 
+def id_filter(ids: DataFrame, max_broadcast: int = MAX_BROADCAST_PAIRS) -> DataFrame:
+    """Distinct ids to restrict raw deliveries with; broadcast when the checked count is small."""
+    ids = ids.distinct()
+    return F.broadcast(ids) if ids.count() <= max_broadcast else ids
+
+
 def merge_payloads(pairs: DataFrame, spectra: DataFrame, images: DataFrame,
                    max_broadcast: int = MAX_BROADCAST_PAIRS) -> DataFrame:
     """One merged row per matched spectrum; the image side wins shared names.
@@ -148,10 +154,8 @@ def cross_match_spectra_images(spark: SparkSession, folder: str, radius: float =
     write_dataset(_match_statistics(near, "spec_healpix", "img_healpix"), f"{run}/statistics",
                   description=f"Match statistics of spectra x images at {radius} arcsec.")
     final = same_cell(near, "spec_", "img_")
-    spec_ids = final.select(F.col("spec_object_id").alias("object_id")).distinct()
-    img_ids = final.select(F.col("img_object_id").cast("long").alias("id_num")).distinct()
-    if final.count() <= MAX_BROADCAST_PAIRS:
-        spec_ids, img_ids = F.broadcast(spec_ids), F.broadcast(img_ids)
+    spec_ids = id_filter(final.select(F.col("spec_object_id").alias("object_id")))
+    img_ids = id_filter(final.select(F.col("img_object_id").cast("long").alias("id_num")))
     spectra = published_spectra(spark, folder, only_ids=spec_ids)
     images = published_images(spark, folder, only_ids=img_ids)
     merged = merge_payloads(final, spectra, images)

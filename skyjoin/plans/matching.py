@@ -19,6 +19,7 @@ from skyjoin.plans.crossmatch import (
     DEFAULT_RADIUS,
     MATCHED_CATALOG_COLUMNS,
     catalog_columns,
+    id_filter,
     matched_catalog,
     matched_catalog_spectra_images,
     merge_payloads,
@@ -30,7 +31,7 @@ from skyjoin.plans.crossmatch import (
     value_map,
 )
 from skyjoin.plans.published import published_images, published_spectra, thin_images, thin_spectra
-from skyjoin.session import new_run_dir
+from skyjoin.session import ensure_checkpoint_dir, new_run_dir
 from skyjoin.sources.sinks import write_dataset
 from skyjoin.sources.tables import IMAGE_MEASUREMENTS, SPECTRUM_FLOATS, read_table
 
@@ -71,12 +72,19 @@ def match_count(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS
 
 
 def pair_columns(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """Both sides of each nearest pair in one row; shared names get a spec_ / img_ prefix."""
-    near = spectra_images_nearest(spark, folder, radius)
-    spec = published_spectra(spark, folder).select(
+    """Both sides of each nearest pair in one row; shared names get a spec_ / img_ prefix.
+
+    The pairs are found on the thin path first, and the raw deliveries are
+    restricted to the paired objects before their payloads are shaped.
+    """
+    ensure_checkpoint_dir(spark)
+    near = spectra_images_nearest(spark, folder, radius).checkpoint()
+    spec_ids = id_filter(near.select(F.col("spec_object_id").alias("object_id")))
+    img_ids = id_filter(near.select(F.col("img_object_id").cast("long").alias("id_num")))
+    spec = published_spectra(spark, folder, only_ids=spec_ids).select(
         F.col("object_id").alias("spec_object_id"), "spectrum", "ZWARNING", "subsurvey",
         value_map(SPECTRUM_FLOATS).alias("spec_values"))
-    img = published_images(spark, folder).select(
+    img = published_images(spark, folder, only_ids=img_ids).select(
         F.col("object_id").alias("img_object_id"), "image", value_map(IMAGE_MEASUREMENTS).alias("img_values"))
     return (near.join(spec, "spec_object_id").join(img, "img_object_id")
             .select("spec_object_id", "spec_healpix", "spec_ra", "spec_dec",
@@ -86,9 +94,10 @@ def pair_columns(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIU
 
 def semi_join_payload(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Published spectra restricted to those with a final match, before any payload moves."""
+    ensure_checkpoint_dir(spark)
     matched = matched_catalog_spectra_images(spark, folder, radius).select(
-        F.col("spec_object_id").alias("object_id"))
-    return published_spectra(spark, folder).join(matched, "object_id", "left_semi")
+        F.col("spec_object_id").alias("object_id")).checkpoint()
+    return published_spectra(spark, folder, only_ids=id_filter(matched))
 
 
 # ---------------------------------------------------------------------------
