@@ -122,11 +122,3 @@ def match_statistics(nearest_pairs: DataFrame, left_cell: str, right_cell: str)
         F.count_if(differ).alias("lost_at_borders"),
         F.count_if(~differ).alias("final_matches"),
     )
-
-
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is an action; call it on a thin, already materialised table.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -38,7 +38,7 @@ from skyjoin.plans.published import (
     thin_spectra,
 )
 from skyjoin.session import new_run_dir
-from skyjoin.sources.sinks import write_dataset, write_description
+from skyjoin.sources.sinks import read_description, write_dataset, write_description
 from skyjoin.sources.tables import read_table
 
 INDEX_FOLDER = "_index"
@@ -182,10 +182,11 @@ def read_partitions(spark: SparkSession, layout: str, schema: T.StructType,
     return df.join(partitions.select("healpix", GROUP_COLUMN).distinct(), ["healpix", GROUP_COLUMN], "left_semi")
 
 
-def layout_schema(columns: list[str], published: DataFrame) -> T.StructType:
-    fields = {f.name: f for f in published.schema.fields}
-    return T.StructType([fields[c] for c in columns if c != "healpix"]
-                        + [T.StructField("healpix", T.IntegerType()), T.StructField(GROUP_COLUMN, T.ShortType())])
+def layout_schema(stored: T.StructType) -> T.StructType:
+    """Schema to read a layout with: the stored row schema, partition columns typed as written."""
+    fields = [f for f in stored.fields if f.name not in ("healpix", GROUP_COLUMN)]
+    return T.StructType(fields + [T.StructField("healpix", T.IntegerType()),
+                                  T.StructField(GROUP_COLUMN, T.ShortType())])
 
 
 # ---------------------------------------------------------------------------
@@ -290,7 +291,7 @@ def scan_matched_partitions(spark: SparkSession, folder: str, radius: float = DE
     """Image layout rows of every partition holding a matched image; all partitions without pruning."""
     layouts = build_layouts(spark, folder)
     spec_index, img_index = read_index(spark, layouts["spectra"]), read_index(spark, layouts["images"])
-    schema = layout_schema(PUBLISHED_IMAGE_COLUMNS, published_images(spark, folder))
+    schema = layout_schema(read_description(spark, layouts["images"])["schema"])
     parts = None
     if prune:
         if matcher is None:
@@ -303,25 +304,33 @@ def scan_matched_partitions(spark: SparkSession, folder: str, radius: float = DE
     return rows.select(*PUBLISHED_IMAGE_COLUMNS, GROUP_COLUMN).withColumn("healpix", F.col("healpix").cast("long"))
 
 
-def index_first_cross_match(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS,
-                            matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
-    """Cross-match on the two thin indexes, read only partitions holding matches, merge payloads."""
-    layouts = build_layouts(spark, folder)
+def cross_match_layouts(spark: SparkSession, layouts: dict[str, str], radius: float = DEFAULT_RADIUS,
+                        matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
+    """Cross-match two existing layouts: match their indexes, read only needed partitions, merge.
+
+    ``layouts`` maps 'spectra' and 'images' to layout folders written by
+    :func:`write_layout`; their stored schemas are used to read them.
+    """
     spec_index, img_index = read_index(spark, layouts["spectra"]), read_index(spark, layouts["images"])
     pairs = (matcher or positional_matcher(radius))(spec_index, img_index)
-    run = new_run_dir(spark, "index_first_cross_match")
+    run = new_run_dir(spark, "cross_match_layouts")
     pairs.write.parquet(f"{run}/pairs")
     pairs = spark.read.parquet(f"{run}/pairs")
     parts = matched_partitions_of(pairs, spec_index, img_index) if prune else None
 
-    def side(survey: str, columns: list[str], pub: DataFrame) -> DataFrame:
+    def side(survey: str) -> DataFrame:
         p = None if parts is None else parts.where(F.col("survey") == survey)
-        rows = read_partitions(spark, layouts[survey], layout_schema(columns, pub), p)
+        schema = read_description(spark, layouts[survey])["schema"]
+        rows = read_partitions(spark, layouts[survey], layout_schema(schema), p)
         return rows.withColumn("healpix", F.col("healpix").cast("long"))
 
-    spectra = side("spectra", PUBLISHED_SPECTRA_COLUMNS, published_spectra(spark, folder))
-    images = side("images", PUBLISHED_IMAGE_COLUMNS, published_images(spark, folder))
-    return merge_payloads(pairs, spectra, images).select(*MERGED_COLUMNS)
+    return merge_payloads(pairs, side("spectra"), side("images")).select(*MERGED_COLUMNS)
+
+
+def index_first_cross_match(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS,
+                            matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
+    """Lay out both surveys, then cross-match them index-first (see :func:`cross_match_layouts`)."""
+    return cross_match_layouts(spark, build_layouts(spark, folder), radius, matcher, prune)
 
 
 def assign_groups(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP) -> DataFrame:

@@ -18,7 +18,10 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "skyjoin.work.dir"
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew
-# splitting of joins and of rebalanced writes) and UTC timestamps.
+# splitting of joins and of rebalanced writes) and UTC timestamps.  Jobs
+# write only into fresh folders, so the version 2 file committer, which moves
+# each task's files once instead of twice, is safe and cuts the cost of
+# partitioned writes with many small partitions.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -28,6 +31,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
