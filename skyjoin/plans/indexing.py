@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +54,8 @@ INDEX_TYPES = {"object_id": T.StringType(), "ra": T.FloatType(), "dec": T.FloatT
 INDEX_SCHEMA = T.StructType([T.StructField(c, INDEX_TYPES[c]) for c in INDEX_COLUMNS])
 # Combined partition key healpix * PARTITION_KEY_BASE + group; groups stay below it.
 PARTITION_KEY_BASE = 1 << 16
+# Largest group-boundary table sent to the tasks that place rows into groups.
+MAX_GROUP_BOUNDARIES = 2_000_000
 # Largest partition list turned into a partition filter; beyond it a semi-join selects rows.
 MAX_PARTITION_FILTER = 100_000
 MAX_CELL = 12 * 16 * 16 - 1
@@ -73,17 +78,61 @@ def index_rows(thin: DataFrame, objects_per_group: int = DEFAULT_OBJECTS_PER_GRO
         F.floor(F.col("rank") / objects_per_group).cast("smallint").alias(GROUP_COLUMN))
 
 
+def group_lookup(index: DataFrame, max_groups: int = MAX_GROUP_BOUNDARIES):
+    """A column function (healpix, object_id) -> object_group_id built from an index, or None.
+
+    A group is a contiguous range of ids within its cell, so the first id of
+    every group is enough to place any row: a binary search over that cell's
+    sorted first ids.  The table of first ids has one row per group, bounded
+    by rows / objects_per_group + cells; above ``max_groups`` entries this
+    returns None and callers join on the id instead.
+    """
+    firsts = index.groupBy("healpix", GROUP_COLUMN).agg(F.min("object_id").alias("first_id"))
+    if firsts.count() > max_groups:
+        return None
+    bounds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for row in firsts.collect():
+        ids, groups = bounds.setdefault(int(row["healpix"]), ([], []))
+        ids.append(row["first_id"])
+        groups.append(int(row[GROUP_COLUMN]))
+    table = {}
+    for cell, (ids, groups) in bounds.items():
+        order = np.argsort(np.array(ids, dtype=object).astype(str), kind="stable")
+        table[cell] = (np.array(ids, dtype=str)[order], np.array(groups, dtype=np.int16)[order])
+
+    @F.pandas_udf("smallint")
+    def group_of(cell: pd.Series, object_id: pd.Series) -> pd.Series:
+        out = np.full(len(cell), -1, dtype=np.int16)
+        ids = object_id.to_numpy(dtype=str)
+        cells = cell.to_numpy()
+        for c in np.unique(cells):
+            firsts, groups = table.get(int(c), (None, None))
+            if firsts is None:
+                continue
+            mask = cells == c
+            pos = np.searchsorted(firsts, ids[mask], side="right") - 1
+            out[mask] = np.where(pos >= 0, groups[np.clip(pos, 0, None)], -1)
+        return pd.Series(out)
+
+    return group_of
+
+
 def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, path: str,
                  description: str) -> str:
     """Write the published rows under their cell and group, then the index folder.
 
+    Groups come from a binary search over each cell's group boundaries, so
+    the payload is shuffled once, to cluster rows by layout partition; each
+    partition holds at most ``objects_per_group`` rows, so hashing on the
+    partition columns yields one bounded task (and one file) per partition.
     The index is written last, so a reader never finds an index that points
-    at data not yet written.  Each layout partition holds at most
-    ``objects_per_group`` rows, so hashing on the partition columns yields
-    one bounded task (and one file) per partition.
+    at data not yet written.
     """
-    groups = index.select("object_id", GROUP_COLUMN)
-    rows = published.join(groups, "object_id")
+    lookup = group_lookup(index)
+    if lookup is not None:
+        rows = published.withColumn(GROUP_COLUMN, lookup(F.col("healpix"), F.col("object_id")))
+    else:
+        rows = published.join(index.select("object_id", GROUP_COLUMN), "object_id")
     (rows.repartition("healpix", GROUP_COLUMN)
      .write.partitionBy("healpix", GROUP_COLUMN).parquet(path))
     index.write.parquet(f"{path}/{INDEX_FOLDER}")

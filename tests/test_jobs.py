@@ -78,3 +78,14 @@ def test_unknown_configuration_is_an_error(spark, folder):
         surveys.scan_subsurvey(spark, folder, "nope")
     with pytest.raises(ValueError):
         surveys.scan_split(spark, folder, "empty")
+
+
+def test_layout_rows_sit_in_their_index_group(spark, folder):
+    layouts = indexing.build_layouts(spark, folder, objects_per_group=3)
+    for survey in ("spectra", "images"):
+        data = spark.read.parquet(layouts[survey]).select("object_id", "healpix", "object_group_id")
+        index = indexing.read_index(spark, layouts[survey]).select("object_id", "healpix", "object_group_id")
+        assert data.count() == index.count() > 0
+        assert data.exceptAll(index).count() == 0
+        sizes = index.groupBy("healpix", "object_group_id").count().agg(F.max("count")).first()[0]
+        assert sizes <= 3
