@@ -1,0 +1 @@
+"""Column expressions: sky geometry and object ids."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: shaping, ingest, publish, matching, cells, ranking."""

@@ -1,0 +1 @@
+"""Table schemas, file configurations, raw delivery files and dataset sinks."""
