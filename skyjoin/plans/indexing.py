@@ -34,7 +34,6 @@ from skyjoin.plans.crossmatch import (
 )
 from skyjoin.plans.published import (
     PUBLISHED_IMAGE_COLUMNS,
-    PUBLISHED_SPECTRA_COLUMNS,
     published_images,
     published_spectra,
     thin_images,

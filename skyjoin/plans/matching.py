@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from skyjoin.functions.sky import unit_vector, usable_position, with_healpix
 from skyjoin.operators.cells import expand_neighbors
-from skyjoin.operators.match import match_statistics as stats_of, radius_pairs
 from skyjoin.plans.crossmatch import (
     DEFAULT_RADIUS,
     MATCHED_CATALOG_COLUMNS,
     catalog_columns,
     id_filter,
-    matched_catalog,
     matched_catalog_spectra_images,
-    merge_payloads,
     nearest_pairs,
     same_cell,
     spectra_images_nearest,

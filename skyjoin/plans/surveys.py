@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyjoin.functions.ids import image_id_text, normalize_spectrum_id, parse_image_id
-from skyjoin.functions.sky import finite_position, separation_arcsec, usable_position
+from skyjoin.functions.sky import finite_position, separation_arcsec
 from skyjoin.operators import shaping
 from skyjoin.operators.ingest import (
     SHAPED_IMAGE_COLUMNS,

@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyjoin.operators.ingest import SHAPED_SPECTRA_COLUMNS, accepted, latest_spectra
 from skyjoin.operators.publish import attach_catalog, catalog_entries, published
