@@ -26,3 +26,19 @@ def test_pruned_layout_read_filters_partitions(spark, data_dir):
     assert scan and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scan)
     everything = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01", prune=False)
     assert 0 < df.count() < everything.count()
+
+
+def test_payloads_are_cut_to_matched_ids_before_the_window(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from skyjoin.plans.published import published_spectra
+
+    folder = f"{data_dir}/sf0.01"
+    ids = crossmatch.matched_catalog_spectra_images(spark, folder).select(
+        F.col("spec_object_id").alias("object_id")).limit(5)
+    plan = plan_text(published_spectra(spark, folder, only_ids=F.broadcast(ids)))
+    semi = plan.find("LeftSemi")
+    window = plan.find("WindowGroupLimit")
+    # The plan text lists parents before children: the window sits above the semi-join.
+    assert semi != -1 and window != -1 and window < semi
+    assert "BroadcastHashJoin" in plan
