@@ -138,7 +138,7 @@ def multi_survey_statistics(spark: SparkSession, folder: str, tolerance: float =
         row = matches[s].agg(F.count(F.lit(1)).alias("nearest_matches")).select(
             F.lit(s).alias("survey"), "nearest_matches")
         per = row if per is None else per.unionByName(row)
-    return per.crossJoin(n_kept)
+    return per.withColumn("__row", F.lit(0)).join(n_kept.withColumn("__row", F.lit(0)), "__row").drop("__row")
 
 
 # Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: same-cell

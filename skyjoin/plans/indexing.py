@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from skyjoin.functions.sky import usable_position
 from skyjoin.operators.ranking import rank_within
+from skyjoin.operators.rows import side_by_side
 from skyjoin.plans.crossmatch import (
     DEFAULT_RADIUS,
     MERGED_COLUMNS,
@@ -199,7 +200,7 @@ def validate_index(index: DataFrame, survey: str) -> DataFrame:
                        F.count_if(~any_null & bad).alias("out_of_range_rows"))
     dups = (index.groupBy("object_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             .agg(F.count(F.lit(1)).alias("duplicate_ids")))
-    return counts.crossJoin(dups).select(
+    return side_by_side(counts, dups).select(
         F.lit(survey).alias("survey"), F.lit(True).alias("schema_ok"), "n_rows", "null_rows",
         "duplicate_ids", "out_of_range_rows")
 

@@ -25,6 +25,7 @@ from skyjoin.operators.ingest import (
     latest_rows,
     latest_spectra,
 )
+from skyjoin.operators.rows import side_by_side
 from skyjoin.operators.publish import catalog_entries, publish_rejects, published
 from skyjoin.plans.crossmatch import usable_phot
 from skyjoin.plans.published import (
@@ -204,7 +205,7 @@ def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col("usable")).alias("usable_objects"))
         repeats = (cat.groupBy(*cat.columns).agg(F.count(F.lit(1)).alias("n"))
                    .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("exact_repeat_rows")))
-        return rows.crossJoin(ids).crossJoin(repeats).select(
+        return side_by_side(rows, ids, repeats).select(
             F.lit(name).alias("catalog"), "n_rows", "null_position_rows", "nan_position_rows",
             "out_of_range_rows", "repeated_ids", "exact_repeat_rows", "usable_objects")
 
