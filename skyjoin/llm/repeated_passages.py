@@ -33,10 +33,11 @@ _ANCHOR = 16
 _CHUNK_BYTES = 4 << 20  # text whose documents are handled together
 _BUCKET_BYTES = 8 << 20  # text for which there is one bucket of anchors
 _BLOCK = 1 << 20  # bytes whose windows are looked at together
-_INDEXED = 1 << 20  # characters indexed together
-_SPREAD_CHUNKS = 48  # an anchor in more chunks than this is gathered by whole windows
+_INDEXED = 1 << 17  # characters indexed together
+_SPREAD_CHUNKS = 256  # an anchor in more chunks than this is gathered by whole windows
 _PLACE_BITS = np.uint64(21)
 _PLACE = np.uint64((1 << 21) - 1)
+_LAST = np.iinfo(np.int64).max  # stands for a missing doc_id: such documents come last
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -92,8 +93,10 @@ class Windows:
         if span < width:
             least = np.minimum(least[: n - size + 1], least[width - span:])
         # Runs also end where texts do; those of windows that reach into the next text are dropped.
-        cuts = np.concatenate((np.flatnonzero(least[1:] != least[:-1]) + 1, self.starts, ends - size + 1))
-        cuts = np.unique(cuts[(cuts >= 0) & (cuts < len(least))])
+        new = np.concatenate(([True], least[1:] != least[:-1]))
+        for borders in (self.starts, ends - size + 1):
+            new[borders[(borders >= 0) & (borders < len(least))]] = True
+        cuts = np.flatnonzero(new)
         piece = np.searchsorted(ends, cuts, side="right")
         whole = cuts + size <= ends[piece]
         self.first, self.count = cuts[whole], np.diff(np.append(cuts, len(least)))[whole]
@@ -129,6 +132,31 @@ def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])))
 
 
+def _ranks(order: np.ndarray, new: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.uint64)
+    ranks[order] = np.cumsum(new, dtype=np.uint64)
+    return ranks
+
+
+def _first_alike(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each text (of 16 bytes or more) the one with its content and the smallest owner, by place."""
+    words = np.ndarray((max(0, len(data) - 7),), "<u8", data.tobytes(), strides=(1,))
+    content = lengths.astype(np.uint64)
+    for at in range(0, int(lengths.max(initial=0)), 8):
+        content = _mixed(content, words[starts + np.minimum(at, lengths - 8)])
+    order = np.lexsort((owner, content))
+    new = np.concatenate(([True], content[order[1:]] != content[order[:-1]])) if len(order) else np.empty(0, bool)
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    # Equal hashes are checked byte by byte.
+    copies = np.flatnonzero((first != np.arange(len(first))) & (lengths[first] == lengths))
+    same = data[_ranges(starts[copies], lengths[copies])] == data[_ranges(starts[first[copies]], lengths[copies])]
+    alike = np.logical_and.reduceat(same, np.cumsum(lengths[copies]) - lengths[copies]) if len(copies) else np.empty(0, bool)
+    found = np.arange(len(first))
+    found[copies[alike]] = first[copies[alike]]
+    return found
+
+
 class RunLengthIndex:
     """Run-length Burrows-Wheeler transform of many texts, with samples at the runs' starts.
 
@@ -152,13 +180,18 @@ class RunLengthIndex:
         # Ranks by the first characters, twice as many each time.  Nothing behind a terminator may count.
         room = np.repeat(ends, lengths + 1) - np.arange(n)
         ranks, depth, of_window = text, 1, None
+        if n < 1 << 21:  # four characters fit into the first ranks
+            for by in (1, 2, 3):
+                ranks = (ranks << np.uint64(9)) | np.where(room >= by, later(text, by), np.uint64(0))
+            order = np.argsort(ranks)
+            ranks = _ranks(order, np.concatenate(([True], np.diff(ranks[order]) != 0)))
+            depth = 4
         longest = int(lengths.max())
         while True:
             if of_window is None and 2 * depth > size:
                 of_window = ranks, later(ranks, size - depth)
             order, new = _sorted_pairs(ranks, np.where(room >= depth, later(ranks, depth), np.uint64(0)))
-            ranks = np.empty(n, np.uint64)
-            ranks[order] = np.cumsum(new).astype(np.uint64)
+            ranks = _ranks(order, new)
             depth *= 2
             if depth > longest and of_window is not None:
                 break
@@ -191,28 +224,40 @@ class RunLengthIndex:
             texts, at = texts[more], at[more] - 1
 
 
-def _marked(key: np.ndarray, owner: np.ndarray, lengths: np.ndarray, data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, window start) of all windows that a text with a smaller owner has too; equal keys come together."""
-    order = np.argsort(key, kind="stable")
+def _marked(key: np.ndarray, owner: np.ndarray, lengths: np.ndarray, data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (text, first window, end) of all windows that a text with a smaller owner has too.
+
+    Texts that can have a window in common have equal keys.  Equal texts are
+    indexed and streamed once; each copy compares the samples with its own
+    owner.
+    """
     starts = np.cumsum(lengths) - lengths
-    total = np.cumsum(lengths[order] + 1)
-    changes = np.flatnonzero(np.diff(key[order])) + 1
-    cuts, used = [0], 0
-    while len(changes) and total[-1] - used > _INDEXED:
-        # As many whole keys as fit, and at least one.
-        i = max(np.searchsorted(total[changes - 1], used + _INDEXED, side="right") - 1, np.searchsorted(changes, cuts[-1], side="right"))
-        if i >= len(changes):
-            break
-        cuts.append(int(changes[i]))
-        used = total[cuts[-1] - 1]
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for a, b in zip(cuts, [*cuts[1:], len(order)]):
-        own = order[a:b]
+    first = _first_alike(data, starts, lengths, owner)
+    texts = np.flatnonzero(first == np.arange(len(first)))
+    texts = texts[np.argsort(key[texts], kind="stable")]
+    copies = np.argsort(first, kind="stable")
+    copy_start, copy_end = np.searchsorted(first[copies], texts), np.searchsorted(first[copies], texts, side="right")
+    # Whole keys are indexed together, about _INDEXED characters at a time.
+    filled = np.cumsum(lengths[texts] + 1) // _INDEXED
+    changes = np.flatnonzero(np.diff(key[texts])) + 1
+    cuts = changes[np.flatnonzero(np.diff(filled[changes - 1], prepend=0))] if len(changes) else changes
+    found = [np.empty((3, 0), np.int64)]
+    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+        own = texts[a:b]
+        if not len(own):
+            continue
         index = RunLengthIndex(data[_ranges(starts[own], lengths[own])], lengths[own], owner[own], size)
-        for texts, at, least in index.stream():
-            hit = least < owner[own[texts]]
-            found.append((own[texts[hit]], at[hit]))
-    return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
+        least = np.full((len(own), int(lengths[own].max()) - size + 2), _LAST)
+        for text, at, smallest in index.stream():
+            least[text, at] = smallest
+        counts = copy_end[a:b] - copy_start[a:b]
+        every = copies[_ranges(copy_start[a:b], counts)]
+        # The last column is never marked, so every run ends within its row.
+        hit = np.repeat(least, counts, axis=0) < owner[every, None]
+        edges = np.diff(hit.astype(np.int8), axis=1, prepend=0)
+        (row, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+        found.append(np.stack((every[row], begin, end)))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _grouped(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -223,7 +268,21 @@ def _grouped(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(group[part[0]]), part
 
 
-_LAST = np.iinfo(np.int64).max  # stands for a missing doc_id: such documents come last
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers column by column, compressed, behind their size in bytes."""
+    raw = np.ascontiguousarray(values.T).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    """One column of numbers that _packed has written."""
+    if not packed:
+        return np.empty(0, kind)
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def _table(packed: bytes, columns: int) -> np.ndarray:
+    return _unpacked(packed, np.int64).reshape(columns, -1).T
 
 
 def _in_order(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
@@ -233,26 +292,16 @@ def _in_order(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
     return [text for _, text in rows], np.array([i for i, _ in rows], np.int64)
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(doc_id, n_bytes, spans, kept) of every row of ``docs`` (doc_id integer, text).
+class _Steps:
+    """What is done with the rows of one chunk, one part of the anchors or one bucket."""
 
-    A byte goes if a string of ``min_bytes`` (32 or more) bytes around it also
-    starts in a document with a smaller doc_id.  Texts are UTF-8 bytes, null
-    ones empty.  spans are the maximal removed runs as [start, end) offsets,
-    kept is what is left.  Documents without a doc_id count as the last, and
-    rows that share one do not take text from each other.
-    """
-    size = min_bytes
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = total // _CHUNK_BYTES + 1, total // _BUCKET_BYTES + 1
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    by_chunk = rows.repartition(int(max(8, chunks // 4)), "chunk").groupBy("chunk")
+    def __init__(self, size: int, buckets: int):
+        self.size, self.buckets = size, buckets
 
-    def anchors(table: pa.Table) -> pa.Table:
+    def anchors(self, table: pa.Table) -> pa.Table:
         """Each anchor of a chunk once; its last bit tells whether several documents have it."""
         texts, ids = _in_order(table)
-        found = [(w.key | np.uint64(1), ids[w.numbers[w.piece]]) for w in (Windows(b, size) for b in _blocks(texts, size - 1))]
+        found = [(w.key | np.uint64(1), ids[w.numbers[w.piece]]) for w in (Windows(b, self.size) for b in _blocks(texts, self.size - 1))]
         key, owner = np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
         order = np.argsort(key)
         key, owner = key[order], owner[order]
@@ -261,11 +310,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             return pa.table({"part": [], "chunk": [], "keys": []}, pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary())]))
         alone = np.minimum.reduceat(owner, begins) == np.maximum.reduceat(owner, begins)
         key = key[begins] ^ alone.astype(np.uint64)
-        parts = [(part, key[at].tobytes()) for part, at in _grouped((key >> np.uint64(8)) % np.uint64(buckets))]
+        parts = [(part, key[at].tobytes()) for part, at in _grouped((key >> np.uint64(8)) % np.uint64(self.buckets))]
         return pa.table({"part": pa.array([p for p, _ in parts], pa.int64()), "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()),
                          "keys": pa.array([k for _, k in parts], pa.binary())})
 
-    def shared(table: pa.Table) -> pa.Table:
+    def shared(self, table: pa.Table) -> pa.Table:
         """For each chunk, its anchors that other documents have; the last bit tells those in very many chunks."""
         sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         keys = np.concatenate(sent)
@@ -276,52 +325,67 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         answers = np.split(answer, np.cumsum([len(k) for k in sent])[:-1])
         return pa.table({"chunk": table["chunk"], "keys": pa.array([a[a != 0].tobytes() for a in answers], pa.binary())})
 
-    def passages(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def passages(self, table: pa.Table, answers: pa.Table) -> pa.Table:
         """Text around shared anchors, by bucket: number of the text in its chunk, place, length, doc_id and key."""
         known = np.sort(np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64))
-        out = []
-        if len(known) and len(table):
-            texts, ids = _in_order(table)
-            for w in (Windows(b, size) for b in _blocks(texts, size - 1)):
-                at = np.minimum(np.searchsorted(known | np.uint64(1), w.key | np.uint64(1)), len(known) - 1)
-                hit = np.flatnonzero((known[at] | np.uint64(1)) == (w.key | np.uint64(1)))
-                spread = (known[at[hit]] & np.uint64(1)) == 1
-                runs, single = hit[~spread], hit[spread]
-                windows = _ranges(w.first[single], w.count[single])
-                first = np.concatenate((w.first[runs], windows))
-                lengths = np.concatenate((w.count[runs] + size - 1, np.full(len(windows), size)))
-                piece = np.concatenate((w.piece[runs], np.repeat(w.piece[single], w.count[single])))
-                key = np.concatenate((w.key[runs], w.window_keys(windows) if len(windows) else np.empty(0, np.uint64)))
-                number = w.numbers[piece]
-                about = np.stack((number, first - w.starts[piece] + w.offsets[piece], lengths, ids[number], key.view(np.int64)), axis=1)
-                for bucket, own in _grouped((key >> np.uint64(8)) % np.uint64(buckets)):
-                    out.append((bucket, about[own].tobytes(), w.bytes_of(first[own], lengths[own]).tobytes()))
+        texts, ids = _in_order(table)
+        parts = [(np.empty((0, 5), np.int64), np.empty(0, np.uint8))]
+        for w in (Windows(b, self.size) for b in _blocks(texts, self.size - 1) if len(known)):
+            at = np.minimum(np.searchsorted(known | np.uint64(1), w.key | np.uint64(1)), len(known) - 1)
+            hit = np.flatnonzero((known[at] | np.uint64(1)) == (w.key | np.uint64(1)))
+            spread = (known[at[hit]] & np.uint64(1)) == 1
+            runs, single = hit[~spread], hit[spread]
+            windows = _ranges(w.first[single], w.count[single])
+            first = np.concatenate((w.first[runs], windows))
+            lengths = np.concatenate((w.count[runs] + self.size - 1, np.full(len(windows), self.size)))
+            piece = np.concatenate((w.piece[runs], np.repeat(w.piece[single], w.count[single])))
+            key = np.concatenate((w.key[runs], w.window_keys(windows))) if len(windows) else w.key[runs]
+            number = w.numbers[piece]
+            parts.append((np.stack((number, first - w.starts[piece] + w.offsets[piece], lengths, ids[number], key.view(np.int64)), axis=1),
+                          w.bytes_of(first, lengths)))
+        about, data = np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts])
+        lengths, owner = about[:, 2], about[:, 3]
+        starts = np.cumsum(lengths) - lengths
+        # Of equal texts within the chunk only the smallest document's are sent; all others are repeats.
+        repeated = owner > owner[_first_alike(data, starts, lengths, owner)]
+        done = np.stack((about[repeated, 0], about[repeated, 1], about[repeated, 1] + lengths[repeated]), axis=1)
+        sent = np.flatnonzero(~repeated)
+        buckets = (about[sent, 4].view(np.uint64) >> np.uint64(8)) % np.uint64(self.buckets)
         chunk = table["chunk"][0].as_py() if len(table) else None
-        return pa.table({"bucket": pa.array([x[0] for x in out], pa.int64()), "chunk": pa.array([chunk] * len(out), pa.int64()),
-                         "about": pa.array([x[1] for x in out], pa.binary()), "data": pa.array([x[2] for x in out], pa.binary())})
-
-    def marked(table: pa.Table) -> pa.Table:
-        """For each chunk, the windows to remove: number of the text, place."""
-        sent = [np.frombuffer(x, np.int64).reshape(-1, 5) for x in table["about"].to_pylist()]
+        rows = [(chunk % self.buckets, b"", b"", _packed(done))] if len(done) else []
+        for bucket, places in _grouped(buckets):
+            own = sent[places]
+            rows.append((bucket, _packed(about[own]), _packed(data[_ranges(starts[own], lengths[own])]), b""))
+        names = ("bucket", "about", "data", "done")
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        columns = {name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))}
+        return pa.table({"bucket": columns["bucket"], "chunk": pa.array([chunk] * len(rows), pa.int64()), **{n: columns[n] for n in names[1:]}})
+
+    def marked(self, table: pa.Table) -> pa.Table:
+        """For each chunk, the spans to remove: number of the text, start, end."""
+        sent = [_table(x, 5) for x in table["about"].to_pylist()]
         about = np.concatenate(sent)
         chunk = np.repeat(table["chunk"].to_numpy(), [len(x) for x in sent])
-        data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
-        text, at = _marked(about[:, 4], about[:, 3], about[:, 2], data, size)
-        places = np.stack((about[text, 0], about[text, 1] + at), axis=1)
-        out = [(c, places[own].astype(np.int64).tobytes()) for c, own in _grouped(chunk[text])]
-        return pa.table({"chunk": pa.array([c for c, _ in out], pa.int64()), "places": pa.array([p for _, p in out], pa.binary())})
-
-    def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
+        data = np.concatenate([_unpacked(x, np.uint8) for x in table["data"].to_pylist()])
+        text, first, end = _marked(about[:, 4], about[:, 3], about[:, 2], data, self.size)
+        spans = np.stack((about[text, 0], about[text, 1] + first, about[text, 1] + end - 1 + self.size), axis=1)
+        out = [(c, _packed(spans[own])) for c, own in _grouped(chunk[text])]
+        out += [(c, x) for c, x in zip(table["chunk"].to_pylist(), table["done"].to_pylist()) if x]
+        return pa.table({"chunk": pa.array([c for c, _ in out], pa.int64()), "spans": pa.array([p for _, p in out], pa.binary())})
+
+    def cut(self, table: pa.Table, marks: pa.Table) -> pa.Table:
         """The documents of a chunk without the bytes of marked windows."""
         texts, ids = _in_order(table)
-        places = np.frombuffer(b"".join(marks["places"].to_pylist()), np.int64).reshape(-1, 2)
-        places = places[np.lexsort((places[:, 1], places[:, 0]))]
-        # Windows that touch or overlap make one span.
-        new = np.ones(len(places), bool)
-        new[1:] = (places[1:, 0] != places[:-1, 0]) | (places[1:, 1] > places[:-1, 1] + size)
+        found = np.concatenate([np.empty((0, 3), np.int64), *(_table(x, 3) for x in marks["spans"].to_pylist())])
+        found = found[np.lexsort((found[:, 1], found[:, 0]))]
+        # Spans that touch or overlap make one.  Numbers of texts are added to the ends to tell texts apart.
+        base = found[:, 0] * (max(map(len, texts), default=0) + 1)
+        reach = np.maximum.accumulate(found[:, 2] + base)
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] + base[1:] > reach[:-1])
         begins = np.flatnonzero(new)
-        last = np.append(begins[1:], len(places)) - 1
-        number, start, end = places[begins, 0], places[begins, 1], places[last, 1] + size if len(places) else begins
+        number, start = found[begins, 0], found[begins, 1]
+        end = reach[np.append(begins[1:], len(found)) - 1] - base[begins] if len(found) else start
         borders = np.searchsorted(number, np.arange(len(texts) + 1)).tolist()
         start, end = start.tolist(), end.tolist()
         kept, spans = [], []
@@ -331,10 +395,27 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         return pa.table({"doc_id": pa.array([None if i == _LAST else i for i in ids.tolist()], pa.int64()), "n_bytes": pa.array(map(len, texts), pa.int64()),
                          "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), "kept": pa.array(kept, pa.binary())})
 
-    keys = by_chunk.applyInArrow(anchors, "part long, chunk long, keys binary").groupBy("part").applyInArrow(shared, "chunk long, keys binary")
-    texts = by_chunk.cogroup(keys.groupBy("chunk")).applyInArrow(passages, "bucket long, chunk long, about binary, data binary")
-    marks = texts.groupBy("bucket").applyInArrow(marked, "chunk long, places binary")
-    return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+
+def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """(doc_id, n_bytes, spans, kept) of every row of ``docs`` (doc_id integer, text).
+
+    A byte goes if a string of ``min_bytes`` (32 or more) bytes around it also
+    starts in a document with a smaller doc_id.  Texts are UTF-8 bytes, null
+    ones empty.  spans are the maximal removed runs as [start, end) offsets,
+    kept is what is left.  Documents without a doc_id count as the last, and
+    rows that share one do not take text from each other.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks, buckets = total // _CHUNK_BYTES + 1, total // _BUCKET_BYTES + 1
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    by_chunk = rows.repartition(int(max(8, chunks // 4)), "chunk").groupBy("chunk")
+    step = _Steps(min_bytes, buckets)
+
+    keys = by_chunk.applyInArrow(lambda rows: step.anchors(rows), "part long, chunk long, keys binary").groupBy("part").applyInArrow(lambda rows: step.shared(rows), "chunk long, keys binary")
+    texts = by_chunk.cogroup(keys.groupBy("chunk")).applyInArrow(lambda rows, more: step.passages(rows, more), "bucket long, chunk long, about binary, data binary, done binary")
+    marks = texts.groupBy("bucket").applyInArrow(lambda rows: step.marked(rows), "chunk long, spans binary")
+    return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(lambda rows, more: step.cut(rows, more), "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
