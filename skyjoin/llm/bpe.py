@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +26,8 @@ from skyjoin.llm.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 UNSPLIT_CHARS = 4096  # longer runs without white space are encoded as a tree
 _WINDOW = 64  # characters on either side of a join at first
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
+_JOINED_WORDS = 100
 _BATCH_CHARS = 1 << 20
 _BLANKS = re.compile(r"[ \t\n\r]+")
 
@@ -43,25 +45,35 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.unsplit_chars = unsplit_chars
+        self.tokens = {i: token for token, i in self.tokenizer.get_vocab().items()}
         self.words: dict[str, bytes] = {}  # ids as packed 32-bit numbers
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of one text."""
-        words = _BLANKS.split(text)
-        new = {w for w in words if w not in self.words}
-        if new:
-            if len(self.words) > _CACHED_WORDS:
-                self.words.clear()
-                new = set(words)
-            short = [w for w in new if len(w) <= self.unsplit_chars]
-            for word, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, np.int32).tobytes()
-            for word in new.difference(short):
-                self.words[word] = np.array([t[0] for t in self.encode_unsplit(word)], np.int32).tobytes()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text; the words new to all of them are encoded in one batch."""
+        split = [_BLANKS.split(text) for text in texts]
+        if len(self.words) > _CACHED_WORDS:
+            self.words.clear()
+        new = {w for words in split for w in words}.difference(self.words)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
+        short = [w for w in new if len(w) <= self.unsplit_chars]
+        # Words side by side cost half of what they cost alone; offsets tell whose a token is.
+        groups = [short[at: at + _JOINED_WORDS] for at in range(0, len(short), _JOINED_WORDS)]
+        for at in range(0, len(groups), _JOINED_WORDS):
+            part = groups[at: at + _JOINED_WORDS]
+            for group, found in zip(part, self.tokenizer.encode_batch([" ".join(g) for g in part], add_special_tokens=False)):
+                ends = np.cumsum([len(w) + 1 for w in group])
+                places = np.searchsorted([start for start, _ in found.offsets], ends) * 4
+                ids = array("i", found.ids).tobytes()
+                self.words.update(zip(group, map(ids.__getitem__, map(slice, [0, *places[:-1].tolist()], places.tolist()))))
+        for word in new.difference(short):
+            self.words[word] = array("i", [t[0] for t in self.encode_unsplit(word)]).tobytes()
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the tokens, special ones included."""
+        if self.tokenizer.decoder is not None:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))  # what decoding means without a decoder
 
     def _tokens(self, pieces: list[str], starts: list[int]) -> list[list[Token]]:
         found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
@@ -72,6 +84,7 @@ class TextEncoder:
         cuts = [0, len(text)]
         while cuts[1] - cuts[0] > self.unsplit_chars:
             cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         parts = self._tokens([text[a:b] for a, b in zip(cuts, cuts[1:])], cuts)
         while len(parts) > 1:
             cuts = cuts[::2] if len(parts) % 2 == 0 else [*cuts[:-1:2], cuts[-1]]
@@ -134,11 +147,11 @@ def encode_documents(docs: DataFrame, path: str, unsplit_chars: int = UNSPLIT_CH
                 while at + len(texts) < len(batch) and chars < _BATCH_CHARS:
                     texts.append(batch["text"][at + len(texts)].as_py() or "")
                     chars += len(texts[-1])
-                ids = [encoder.encode(text) for text in texts]
+                ids = encoder.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 columns = [batch[c].slice(at, len(texts)) for c in rest]
                 columns += [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                            pa.array(encoder.decode([x.tolist() for x in ids]), pa.string())]
+                            pa.array(map(encoder.decode, ids), pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, [*rest, "token_ids", "decoded"])
                 at += len(texts)
 
