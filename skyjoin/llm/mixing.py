@@ -14,6 +14,7 @@ from itertools import islice
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from skyjoin.llm.tables import WORD_PATTERN, read_table, settled
 
@@ -81,7 +82,7 @@ def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, share
     return rows.select("doc_id", "source", "size", "source_size", "target", sum(part[1:], part[0]).cast("long").alias("taken"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _first_words(text: pd.Series, words: pd.Series) -> pd.Series:
     """The text up to the end of its n-th word; null stays null."""
     def cut(body: str, n: int) -> str:
