@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyjoin.functions.sky import usable_position
+from skyjoin.functions.sky import separation_arcsec, usable_position
+from skyjoin.operators.match import nearest, radius_pairs
 from skyjoin.operators.ranking import rank_within
 from skyjoin.operators.rows import side_by_side
 from skyjoin.plans.crossmatch import (
@@ -56,8 +57,10 @@ INDEX_SCHEMA = T.StructType([T.StructField(c, INDEX_TYPES[c]) for c in INDEX_COL
 PARTITION_KEY_BASE = 1 << 16
 # Largest group-boundary table sent to the tasks that place rows into groups.
 MAX_GROUP_BOUNDARIES = 2_000_000
-# Largest partition list turned into a partition filter; beyond it a semi-join selects rows.
-MAX_PARTITION_FILTER = 100_000
+# Positions in an index are single precision: two of them can be this far (arcsec) from the true separation.
+INDEX_ROUNDING = 0.3
+# The default rule of a pruned read; None instead means no rule, so every partition is read.
+POSITIONS = "positions"
 MAX_CELL = 12 * 16 * 16 - 1
 
 SURVEYS = ("spectra", "images")
@@ -118,7 +121,7 @@ def group_lookup(index: DataFrame, max_groups: int = MAX_GROUP_BOUNDARIES):
 
 
 def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, path: str,
-                 description: str) -> str:
+                 description: str, index_folder: str = INDEX_FOLDER) -> str:
     """Write the published rows under their cell and group, then the index folder.
 
     Groups come from a binary search over each cell's group boundaries, so
@@ -135,13 +138,13 @@ def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, pa
         rows = published.join(index.select("object_id", GROUP_COLUMN), "object_id")
     (rows.repartition("healpix", GROUP_COLUMN)
      .write.partitionBy("healpix", GROUP_COLUMN).parquet(path))
-    index.write.parquet(f"{path}/{INDEX_FOLDER}")
+    index.write.parquet(f"{path}/{index_folder}")
     write_description(spark, path, rows.schema, description, ("healpix", GROUP_COLUMN))
     return path
 
 
 def build_layouts(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP,
-                  run: str | None = None) -> dict[str, str]:
+                  run: str | None = None, index_folder: str = INDEX_FOLDER) -> dict[str, str]:
     """Publish both surveys, lay each out with its index; returns the layout folder of each.
 
     The published rows are written once and both the index (a thin scan) and
@@ -157,8 +160,10 @@ def build_layouts(spark: SparkSession, folder: str, objects_per_group: int = DEF
         published = spark.read.schema(published.schema).parquet(path)
         index = index_rows(published.select("object_id", "ra", "dec", "healpix"), objects_per_group)
         out[survey] = write_layout(spark, published, index, f"{run}/{survey}",
-                                   f"Published {survey} laid out by cell and object group.")
-        validate_index(read_index(spark, out[survey]), survey).collect()
+                                   f"Published {survey} laid out by cell and object group.", index_folder)
+        counts = validate_index(read_index(spark, out[survey], index_folder), survey).first()
+        if counts["null_rows"] or counts["duplicate_ids"]:
+            raise ValueError(f"index of {survey}: {counts['null_rows']} rows with nulls, {counts['duplicate_ids']} repeated ids")
     return out
 
 
@@ -217,18 +222,15 @@ def read_partitions(spark: SparkSession, layout: str, schema: T.StructType,
                     partitions: DataFrame | None) -> DataFrame:
     """Rows of a layout, restricted to the given (healpix, object_group_id) partitions.
 
-    ``partitions=None`` reads every partition.  A partition list (bounded by
-    the layout's partition count) becomes a filter on the partition columns,
-    so Spark skips the other folders while listing files.
+    ``partitions=None`` reads every partition.  The partition list becomes a
+    filter on the partition columns, so Spark skips the other folders; it is
+    never longer than the list of folders that Spark itself keeps.
     """
     df = spark.read.schema(schema).parquet(layout)
     if partitions is None:
         return df
-    keys = partitions.select(partition_key().alias("k")).distinct()
-    if keys.count() <= MAX_PARTITION_FILTER:
-        wanted = [r["k"] for r in keys.collect()]
-        return df.where(partition_key().isin(wanted))
-    return df.join(partitions.select("healpix", GROUP_COLUMN).distinct(), ["healpix", GROUP_COLUMN], "left_semi")
+    wanted = [row["k"] for row in partitions.select(partition_key().alias("k")).distinct().collect()]
+    return df.where(partition_key().isin(wanted))
 
 
 def layout_schema(stored: T.StructType) -> T.StructType:
@@ -291,8 +293,8 @@ def scan_index_of(spark: SparkSession, layouts: dict[str, str], folder: str = IN
 
 
 def scan_index(spark: SparkSession, folder: str, index_folder: str = INDEX_FOLDER) -> DataFrame:
-    """Indexes of both surveys as written by the layout job."""
-    return scan_index_of(spark, build_layouts(spark, folder), index_folder)
+    """Indexes of both surveys as written by the layout job below ``index_folder`` (a name that starts with "_")."""
+    return scan_index_of(spark, build_layouts(spark, folder, index_folder=index_folder), index_folder)
 
 
 def validate_indexes(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,14 +338,19 @@ def index_pruning_report(spark: SparkSession, folder: str, radius: float = DEFAU
 
 
 def scan_matched_partitions(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS,
-                            matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
-    """Image layout rows of every partition holding a matched image; all partitions without pruning."""
+                            matcher: Matcher | str | None = POSITIONS) -> DataFrame:
+    """Image layout rows of every partition holding a matched image.
+
+    By default the matches are those of the spectra-image cross-match; a
+    function of the two indexes sets another rule, and with None every
+    partition is needed.
+    """
     layouts = build_layouts(spark, folder)
     spec_index, img_index = read_index(spark, layouts["spectra"]), read_index(spark, layouts["images"])
     schema = layout_schema(read_description(spark, layouts["images"])["schema"])
     parts = None
-    if prune:
-        if matcher is None:
+    if matcher is not None:
+        if matcher == POSITIONS:
             from skyjoin.plans.crossmatch import matched_catalog_spectra_images
             pairs = matched_catalog_spectra_images(spark, folder, radius)
         else:
@@ -353,19 +360,49 @@ def scan_matched_partitions(spark: SparkSession, folder: str, radius: float = DE
     return rows.select(*PUBLISHED_IMAGE_COLUMNS, GROUP_COLUMN).withColumn("healpix", F.col("healpix").cast("long"))
 
 
+def candidate_pairs(spec_index: DataFrame, img_index: DataFrame, radius: float) -> DataFrame:
+    """All pairs that can lie within the radius, given the rounding of index positions."""
+    return radius_pairs(index_side(spec_index), index_side(img_index), radius + INDEX_ROUNDING,
+                        left_prefix="spec_", right_prefix="img_").select("spec_object_id", "img_object_id", "sep_arcsec")
+
+
+def settle_pairs(candidates: DataFrame, spectra: DataFrame, images: DataFrame, radius: float) -> DataFrame:
+    """Of candidate pairs, the nearest image of each spectrum by exact positions, if their cells agree.
+
+    sep_arcsec stays the separation of the index positions.
+    """
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(prefix + c) for c in ("object_id", "ra", "dec", "healpix")])
+
+    pairs = candidates.withColumnRenamed("sep_arcsec", "index_sep").join(side(spectra, "spec_"), "spec_object_id") \
+        .join(side(images, "img_"), "img_object_id")
+    exact = separation_arcsec(F.col("spec_ra"), F.col("spec_dec"), F.col("img_ra"), F.col("img_dec"))
+    near = nearest(pairs.withColumn("sep_arcsec", exact).where(F.col("sep_arcsec") < radius), ["spec_object_id", "spec_healpix"],
+                   ["img_object_id", "img_healpix", "index_sep"], F.col("img_object_id").cast("long"))
+    return same_cell(near, "spec_", "img_").select("spec_object_id", "img_object_id", F.col("index_sep").alias("sep_arcsec"))
+
+
 def cross_match_layouts(spark: SparkSession, layouts: dict[str, str], radius: float = DEFAULT_RADIUS,
-                        matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
+                        matcher: Matcher | str | None = POSITIONS) -> DataFrame:
     """Cross-match two existing layouts: match their indexes, read only needed partitions, merge.
 
     ``layouts`` maps 'spectra' and 'images' to layout folders written by
-    :func:`write_layout`; their stored schemas are used to read them.
+    :func:`write_layout`; their stored schemas are used to read them.  The
+    indexes name the candidates and so the partitions; the exact positions
+    there settle which image is nearest.  A function as ``matcher`` chooses
+    the pairs itself; with None the usual pairs are found, but every
+    partition is read.
     """
     spec_index, img_index = read_index(spark, layouts["spectra"]), read_index(spark, layouts["images"])
-    pairs = (matcher or positional_matcher(radius))(spec_index, img_index)
     run = new_run_dir(spark, "cross_match_layouts")
-    pairs.write.parquet(f"{run}/pairs")
-    pairs = spark.read.parquet(f"{run}/pairs")
-    parts = matched_partitions_of(pairs, spec_index, img_index) if prune else None
+
+    def written(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{run}/{name}")
+        return spark.read.schema(pairs.schema).parquet(f"{run}/{name}")
+
+    own_rule = matcher is not None and matcher != POSITIONS
+    pairs = written(matcher(spec_index, img_index) if own_rule else candidate_pairs(spec_index, img_index, radius), "candidates")
+    parts = None if matcher is None else matched_partitions_of(pairs, spec_index, img_index)
 
     def side(survey: str) -> DataFrame:
         p = None if parts is None else parts.where(F.col("survey") == survey)
@@ -373,13 +410,16 @@ def cross_match_layouts(spark: SparkSession, layouts: dict[str, str], radius: fl
         rows = read_partitions(spark, layouts[survey], layout_schema(schema), p)
         return rows.withColumn("healpix", F.col("healpix").cast("long"))
 
-    return merge_payloads(pairs, side("spectra"), side("images")).select(*MERGED_COLUMNS)
+    spectra, images = side("spectra"), side("images")
+    if not own_rule:
+        pairs = written(settle_pairs(pairs, spectra, images, radius), "pairs")
+    return merge_payloads(pairs, spectra, images).select(*MERGED_COLUMNS)
 
 
 def index_first_cross_match(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS,
-                            matcher: Matcher | None = None, prune: bool = True) -> DataFrame:
-    """Lay out both surveys, then cross-match them index-first (see :func:`cross_match_layouts`)."""
-    return cross_match_layouts(spark, build_layouts(spark, folder), radius, matcher, prune)
+                            matcher: Matcher | str | None = POSITIONS, layouts: dict[str, str] | None = None) -> DataFrame:
+    """Cross-match index-first (see :func:`cross_match_layouts`), on existing layouts or on new ones."""
+    return cross_match_layouts(spark, layouts or build_layouts(spark, folder), radius, matcher)
 
 
 def assign_groups(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP) -> DataFrame:

@@ -18,6 +18,7 @@ results, however the stream was split into batches or restarted.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,11 +91,19 @@ def stream_ingest(spark: SparkSession, source: str, paths: StreamPaths, *, file_
 
 
 def _published_images_fixed(spark: SparkSession, folder: str, root: str) -> str:
-    """The image survey held fixed for a stream: written on the first start, reused on restarts."""
+    """The image survey held fixed for a stream: written on the first start, reused on restarts.
+
+    Each attempt writes to a folder of its own and is noted only when it is
+    complete, so what a stopped attempt has left is never read.
+    """
     from skyjoin.plans.published import published_images
-    path = f"{root}/images"
-    if read_table_or_none(spark, path) is None:
-        write_dataset(published_images(spark, folder), path, description="Image survey held fixed for the stream.")
+    ready = read_table_or_none(spark, f"{root}/images_ready", "path string")
+    done = None if ready is None else ready.agg(F.min("path")).first()[0]
+    if done:
+        return done
+    path = f"{root}/images-{uuid.uuid4().hex[:12]}"
+    write_dataset(published_images(spark, folder), path, description="Image survey held fixed for the stream.")
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{root}/images_ready")
     return path
 
 

@@ -38,8 +38,10 @@ def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise  # any other fault must not pass for an empty table
 
 
 def _replace_buckets(spark: SparkSession, path: str, merged: DataFrame, batch_id: int) -> None:

@@ -89,3 +89,17 @@ def test_layout_rows_sit_in_their_index_group(spark, folder):
         assert data.exceptAll(index).count() == 0
         sizes = index.groupBy("healpix", "object_group_id").count().agg(F.max("count")).first()[0]
         assert sizes <= 3
+
+
+def test_exact_positions_settle_which_of_two_close_images_is_nearest(spark):
+    # Index positions are rounded to single precision, which can swap images this close to each other.
+    spectra = spark.createDataFrame([("7", 300.0, 0.0, 5)], "object_id string, ra double, dec double, healpix long")
+    images = spark.createDataFrame([("1", 300.00001000, 0.0, 5), ("2", 300.00000900, 0.0, 5)], spectra.schema)
+    index = lambda rows: rows.withColumn("ra", F.col("ra").cast("float")).withColumn("dec", F.col("dec").cast("float"))
+    candidates = indexing.candidate_pairs(index(spectra), index(images), 1.0)
+    assert candidates.count() == 2
+    assert [r.img_object_id for r in indexing.settle_pairs(candidates, spectra, images, 1.0).collect()] == ["2"]
+
+
+def test_index_folder_name_is_a_parameter(spark, folder):
+    assert indexing.scan_index(spark, folder, "_thin").count() == indexing.scan_index(spark, folder).count() > 0

@@ -24,7 +24,7 @@ def test_pruned_layout_read_filters_partitions(spark, data_dir):
     df = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01")
     scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     assert scan and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scan)
-    everything = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01", prune=False)
+    everything = indexing.scan_matched_partitions(spark, f"{data_dir}/sf0.01", matcher=None)
     assert 0 < df.count() < everything.count()
 
 
