@@ -10,12 +10,14 @@ table: filtering or mapping can never shift one survey against another.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyjoin.plans.crossmatch import DEFAULT_RADIUS, id_filter, nearest_pairs, same_cell, usable_phot
-from skyjoin.plans.published import published_images, published_spectra
+from skyjoin.functions.sky import finite_position
+from skyjoin.plans.crossmatch import DEFAULT_RADIUS, id_filter, nearest_pairs, same_cell
+from skyjoin.plans.published import published_images, published_spectra, thin_images, thin_spectra
 from skyjoin.session import ensure_checkpoint_dir
 from skyjoin.sources.tables import read_table
 
@@ -23,12 +25,14 @@ PRIMARY = "spectra"
 OTHERS = ("images", "phot")
 
 
-def _survey_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    phot = read_table(spark, folder, "phot_catalog")
-    phot = phot.join(usable_phot(spark, folder).select("object_id"), "object_id", "left_semi")
-    return {"spectra": published_spectra(spark, folder),
-            "images": published_images(spark, folder),
-            "phot": phot.withColumn("object_id", F.col("object_id").cast("string"))}
+def _phot(spark: SparkSession, folder: str) -> DataFrame:
+    phot = read_table(spark, folder, "phot_catalog").where(finite_position("ra", "dec"))
+    return phot.withColumn("object_id", F.col("object_id").cast("string"))
+
+
+def _catalogs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Ids, positions and cells of each survey."""
+    return {"spectra": thin_spectra(spark, folder), "images": thin_images(spark, folder), "phot": _phot(spark, folder)}
 
 
 def _thin(df: DataFrame) -> DataFrame:
@@ -49,8 +53,7 @@ def multi_survey_match(spark: SparkSession, folder: str, primary: str = PRIMARY,
                        tolerance: float = DEFAULT_RADIUS) -> DataFrame:
     """Aligned records: one struct column per survey, for primary objects matched by every other survey."""
     ensure_checkpoint_dir(spark)
-    tables = _survey_tables(spark, folder)
-    matches = nearest_per_survey(tables, primary, others, tolerance)
+    matches = nearest_per_survey(_catalogs(spark, folder), primary, others, tolerance)
     ids = None
     for s in others:
         ids = matches[s] if ids is None else ids.join(matches[s], "__primary_id")
@@ -59,11 +62,9 @@ def multi_survey_match(spark: SparkSession, folder: str, primary: str = PRIMARY,
     restricted = {"spectra": lambda col: published_spectra(spark, folder, only_ids=id_filter(
                       ids.select(F.col(col).alias("object_id")))),
                   "images": lambda col: published_images(spark, folder, only_ids=id_filter(
-                      ids.select(F.col(col).cast("long").alias("id_num"))))}
-    tables = dict(tables)
-    for s in (primary, *others):
-        if s in restricted:
-            tables[s] = restricted[s]("__primary_id" if s == primary else f"__{s}_id")
+                      ids.select(F.col(col).cast("long").alias("id_num")))),
+                  "phot": lambda col: _phot(spark, folder)}
+    tables = {s: restricted[s]("__primary_id" if s == primary else f"__{s}_id") for s in (primary, *others)}
     prim = tables[primary]
     out = ids.join(prim.select(F.col("object_id").alias("__primary_id"),
                                F.struct(*prim.columns).alias(primary)), "__primary_id")
@@ -104,12 +105,13 @@ def aligned_select(spark: SparkSession, folder: str, survey: str = "images") ->
 
 
 def add_colour_fields(record: Column, survey: str) -> Column:
-    """A user function per survey: add a g - r colour to each record from that survey's magnitudes."""
+    """A user function per survey: add a g - r colour to each record from that survey's magnitudes or fluxes."""
     if survey == "images":
         return record.withField("g_r", record["g_cmodel_mag"] - record["r_cmodel_mag"])
     if survey == "phot":
         return record.withField("g_r", record["mag_g"] - record["mag_r"])
-    return record.withField("g_r", F.lit(None).cast("double"))
+    g, r = record["SPECTROFLUX_G"], record["SPECTROFLUX_R"]
+    return record.withField("g_r", F.when((g > 0) & (r > 0), -2.5 * F.log10(g / r)))
 
 
 def aligned_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,19 +128,13 @@ def aligned_filter(spark: SparkSession, folder: str, limit: float = 22.5) -> Dat
 
 def multi_survey_statistics(spark: SparkSession, folder: str, tolerance: float = DEFAULT_RADIUS) -> DataFrame:
     """Per other survey: primary objects it matches, and how many aligned records survive."""
-    tables = _survey_tables(spark, folder)
-    matches = nearest_per_survey(tables, PRIMARY, OTHERS, tolerance)
-    kept = None
-    for s in OTHERS:
-        kept = matches[s] if kept is None else kept.join(matches[s], "__primary_id")
-    prim_ids = tables[PRIMARY].select(F.col("object_id").alias("__primary_id"))
-    n_kept = kept.join(prim_ids, "__primary_id").agg(F.count(F.lit(1)).alias("kept_records"))
-    per = None
-    for s in OTHERS:
-        row = matches[s].agg(F.count(F.lit(1)).alias("nearest_matches")).select(
-            F.lit(s).alias("survey"), "nearest_matches")
-        per = row if per is None else per.unionByName(row)
-    return per.withColumn("__row", F.lit(0)).join(n_kept.withColumn("__row", F.lit(0)), "__row").drop("__row")
+    matches = nearest_per_survey(_catalogs(spark, folder), PRIMARY, OTHERS, tolerance)
+    found = reduce(DataFrame.unionByName, [matches[s].select("__primary_id", F.lit(s).alias("survey")) for s in OTHERS])
+    flags = found.groupBy("__primary_id").agg(*[F.bool_or(F.col("survey") == s).alias(s) for s in OTHERS])
+    kept = F.count_if(reduce(Column.__and__, [F.col(s) for s in OTHERS]))
+    rows = [F.struct(F.lit(s).alias("survey"), F.count_if(F.col(s)).alias("nearest_matches"), kept.alias("kept_records"))
+            for s in OTHERS]
+    return flags.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 # Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: same-cell

@@ -15,8 +15,6 @@ from skyjoin.functions.sky import finite_position
 from skyjoin.operators.match import collapse_copies, nearest, radius_pairs, with_pair_center
 from skyjoin.operators.match import match_statistics as _match_statistics
 from skyjoin.plans.published import (
-    PUBLISHED_IMAGE_COLUMNS,
-    PUBLISHED_SPECTRA_COLUMNS,
     published_images,
     published_spectra,
     thin_images,
@@ -72,6 +70,31 @@ def catalog_columns(df: DataFrame, lp: str, rp: str, *, id_from: str, cell_from:
     return df.withColumns({"object_id": F.col(f"{id_from}object_id"), "healpix": F.col(f"{cell_from}healpix")})
 
 
+def match_published(spark: SparkSession, left: DataFrame | str, right: DataFrame | str, names: tuple[str, str],
+                    radius: float = DEFAULT_RADIUS, catalog_only: bool = False) -> DataFrame:
+    """Cross-match two published datasets, given as DataFrames or as paths of stored ones.
+
+    Both need object_id, ra, dec and healpix.  Each left object gets its
+    nearest right object within ``radius`` arcseconds (ties to the smaller
+    id), if the two cells agree.  Returns both sides' ids, positions and
+    cells with the ``names`` as prefixes, object_id and healpix of the left
+    side, the mean ra and dec, and sep_arcsec; unless ``catalog_only``, also
+    every other column of both datasets, prefixed in the same way.
+    """
+    if names[0] == names[1]:
+        raise ValueError("the two datasets need different names")
+    left, right = (d if isinstance(d, DataFrame) else spark.read.parquet(d) for d in (left, right))
+    lp, rp = (f"{n}_" for n in names)
+    near = same_cell(nearest_pairs(left.select(*SIDE_COLUMNS), right.select(*SIDE_COLUMNS), radius, lp, rp, "object_id"), lp, rp)
+    out = catalog_columns(near, lp, rp, id_from=lp, cell_from=lp)
+    if catalog_only:
+        return out
+    for side, prefix in ((left, lp), (right, rp)):
+        payload = [c for c in side.columns if c not in SIDE_COLUMNS]
+        out = out.join(side.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in ("object_id", *payload)]), f"{prefix}object_id")
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Spectra x images
 # ---------------------------------------------------------------------------
@@ -161,8 +184,8 @@ def cross_match_spectra_images(spark: SparkSession, folder: str, radius: float =
     merged = merge_payloads(final, spectra, images)
     merged_path = write_dataset(
         merged, f"{run}/merged",
-        description=f"Cross-matched dataset between spectra and images (radius {radius} arcsec, "
-                    "same-cell rule, image side wins shared names).")
+        description=f"Each spectrum with its nearest image within {radius} arcsec in the same cell; "
+                    "id, position and cell are the image's.")
     return spark.read.parquet(merged_path).select(*MERGED_COLUMNS)
 
 
@@ -181,14 +204,6 @@ def usable_phot(spark: SparkSession, folder: str) -> DataFrame:
         "object_id", "ra", "dec", "healpix", F.col("object_id").alias("id_num"))
 
 
-def published_columns(kind: str) -> list[str]:
-    return PUBLISHED_SPECTRA_COLUMNS if kind == "spectra" else PUBLISHED_IMAGE_COLUMNS
-
-
-def published_survey(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return published_spectra(spark, folder) if kind == "spectra" else published_images(spark, folder)
-
-
 # Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: every
 # spectrum-image pair inside the radius by brute force (no grid), the nearest
 # per spectrum with ties to the smaller image id, and the same-cell matches.

@@ -15,9 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +26,6 @@ from skyjoin.operators.rows import side_by_side
 from skyjoin.plans.crossmatch import (
     DEFAULT_RADIUS,
     MERGED_COLUMNS,
-    matched_catalog,
     merge_payloads,
     nearest_pairs,
     same_cell,
@@ -42,8 +38,9 @@ from skyjoin.plans.published import (
     thin_spectra,
 )
 from skyjoin.session import new_run_dir
-from skyjoin.sources.sinks import read_description, write_dataset, write_description
-from skyjoin.sources.tables import read_table
+from skyjoin.sources.kept import kept_dataset
+from skyjoin.sources.sinks import read_description, write_dataset
+from skyjoin.sources.tables import read_table, table_path
 
 INDEX_FOLDER = "_index"
 DEFAULT_OBJECTS_PER_GROUP = 10_000
@@ -55,8 +52,6 @@ INDEX_TYPES = {"object_id": T.StringType(), "ra": T.FloatType(), "dec": T.FloatT
 INDEX_SCHEMA = T.StructType([T.StructField(c, INDEX_TYPES[c]) for c in INDEX_COLUMNS])
 # Combined partition key healpix * PARTITION_KEY_BASE + group; groups stay below it.
 PARTITION_KEY_BASE = 1 << 16
-# Largest group-boundary table sent to the tasks that place rows into groups.
-MAX_GROUP_BOUNDARIES = 2_000_000
 # Positions in an index are single precision: two of them can be this far (arcsec) from the true separation.
 INDEX_ROUNDING = 0.3
 # The default rule of a pruned read; None instead means no rule, so every partition is read.
@@ -81,90 +76,56 @@ def index_rows(thin: DataFrame, objects_per_group: int = DEFAULT_OBJECTS_PER_GRO
         F.floor(F.col("rank") / objects_per_group).cast("smallint").alias(GROUP_COLUMN))
 
 
-def group_lookup(index: DataFrame, max_groups: int = MAX_GROUP_BOUNDARIES):
-    """A column function (healpix, object_id) -> object_group_id built from an index, or None.
+def with_groups(spark: SparkSession, rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add each row's object_group_id.
 
-    A group is a contiguous range of ids within its cell, so the first id of
-    every group is enough to place any row: a binary search over that cell's
-    sorted first ids.  The table of first ids has one row per group, bounded
-    by rows / objects_per_group + cells; above ``max_groups`` entries this
-    returns None and callers join on the id instead.
+    A group is a contiguous range of ids within its cell, so the number of
+    groups that start at or before an id gives its group.  The sorted starts,
+    one row per cell, are written first: with their size known, Spark
+    broadcasts them while they are small and joins them otherwise.  A row
+    whose cell or id lies before every group is an error.
     """
-    firsts = index.groupBy("healpix", GROUP_COLUMN).agg(F.min("object_id").alias("first_id"))
-    if firsts.count() > max_groups:
-        return None
-    bounds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for row in firsts.collect():
-        ids, groups = bounds.setdefault(int(row["healpix"]), ([], []))
-        ids.append(row["first_id"])
-        groups.append(int(row[GROUP_COLUMN]))
-    table = {}
-    for cell, (ids, groups) in bounds.items():
-        order = np.argsort(np.array(ids, dtype=object).astype(str), kind="stable")
-        table[cell] = (np.array(ids, dtype=str)[order], np.array(groups, dtype=np.int16)[order])
-
-    @F.pandas_udf("smallint")
-    def group_of(cell: pd.Series, object_id: pd.Series) -> pd.Series:
-        out = np.full(len(cell), -1, dtype=np.int16)
-        ids = object_id.to_numpy(dtype=str)
-        cells = cell.to_numpy()
-        for c in np.unique(cells):
-            firsts, groups = table.get(int(c), (None, None))
-            if firsts is None:
-                continue
-            mask = cells == c
-            pos = np.searchsorted(firsts, ids[mask], side="right") - 1
-            out[mask] = np.where(pos >= 0, groups[np.clip(pos, 0, None)], -1)
-        return pd.Series(out)
-
-    return group_of
+    starts = (index.groupBy("healpix", GROUP_COLUMN).agg(F.min("object_id").alias("start"))
+              .groupBy(F.col("healpix").cast("long").alias("healpix"))
+              .agg(F.sort_array(F.collect_list("start")).alias("__starts")))
+    path = f"{new_run_dir(spark, 'group_starts')}/starts"
+    starts.write.parquet(path)
+    group = F.size(F.filter("__starts", lambda start: start <= F.col("object_id"))) - 1
+    placed = F.when(group >= 0, group).otherwise(F.raise_error(F.lit("a row's cell is missing from the index")))
+    return (rows.join(spark.read.schema(starts.schema).parquet(path), "healpix", "left")
+            .withColumn(GROUP_COLUMN, placed.cast("smallint")).drop("__starts"))
 
 
 def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, path: str,
                  description: str, index_folder: str = INDEX_FOLDER) -> str:
     """Write the published rows under their cell and group, then the index folder.
 
-    Groups come from a binary search over each cell's group boundaries, so
-    the payload is shuffled once, to cluster rows by layout partition; each
-    partition holds at most ``objects_per_group`` rows, so hashing on the
-    partition columns yields one bounded task (and one file) per partition.
-    The index is written last, so a reader never finds an index that points
-    at data not yet written.
+    The payload is written once.  The index is written last, so a reader
+    never finds an index that points at data not yet written.
     """
-    lookup = group_lookup(index)
-    if lookup is not None:
-        rows = published.withColumn(GROUP_COLUMN, lookup(F.col("healpix"), F.col("object_id")))
-    else:
-        rows = published.join(index.select("object_id", GROUP_COLUMN), "object_id")
-    (rows.repartition("healpix", GROUP_COLUMN)
-     .write.partitionBy("healpix", GROUP_COLUMN).parquet(path))
+    rows = with_groups(spark, published, index)
+    write_dataset(rows, path, partition_by=("healpix", GROUP_COLUMN), description=description)
     index.write.parquet(f"{path}/{index_folder}")
-    write_description(spark, path, rows.schema, description, ("healpix", GROUP_COLUMN))
     return path
 
 
 def build_layouts(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP,
-                  run: str | None = None, index_folder: str = INDEX_FOLDER) -> dict[str, str]:
-    """Publish both surveys, lay each out with its index; returns the layout folder of each.
+                  index_folder: str = INDEX_FOLDER) -> dict[str, str]:
+    """The layout folder of each published survey, written on first use and kept while the raw files stay the same."""
+    def layout(survey: str, plan, thin, tables: tuple[str, str]) -> str:
+        def write(path: str) -> None:
+            index = index_rows(thin(spark, folder), objects_per_group)
+            counts = validate_index(index, survey).first()
+            if counts["null_rows"] or counts["duplicate_ids"]:
+                raise ValueError(f"index of {survey}: {counts['null_rows']} rows with nulls, {counts['duplicate_ids']} repeated ids")
+            write_layout(spark, plan(spark, folder), index, path,
+                         f"Published {survey} laid out by cell and object group.", index_folder)
 
-    The published rows are written once and both the index (a thin scan) and
-    the layout (the payload) are read back from that dataset, so the raw
-    deliveries are aggregated only once per survey.
-    """
-    run = run or new_run_dir(spark, "index_surveys")
-    out = {}
-    for survey, pub in (("spectra", published_spectra), ("images", published_images)):
-        published = pub(spark, folder)
-        path = write_dataset(published, f"{run}/{survey}_published",
-                             description=f"Published {survey}, input of the {survey} layout.")
-        published = spark.read.schema(published.schema).parquet(path)
-        index = index_rows(published.select("object_id", "ra", "dec", "healpix"), objects_per_group)
-        out[survey] = write_layout(spark, published, index, f"{run}/{survey}",
-                                   f"Published {survey} laid out by cell and object group.", index_folder)
-        counts = validate_index(read_index(spark, out[survey], index_folder), survey).first()
-        if counts["null_rows"] or counts["duplicate_ids"]:
-            raise ValueError(f"index of {survey}: {counts['null_rows']} rows with nulls, {counts['duplicate_ids']} repeated ids")
-    return out
+        name = f"{survey}_layout-{objects_per_group}-{index_folder}"
+        return kept_dataset(spark, name, [table_path(folder, t) for t in tables], write)
+
+    return {"spectra": layout("spectra", published_spectra, thin_spectra, ("spec_raw", "spec_catalog")),
+            "images": layout("images", published_images, thin_images, ("img_raw", "img_catalog"))}
 
 
 # ---------------------------------------------------------------------------
@@ -442,11 +403,6 @@ def custom_matcher(spark: SparkSession, folder: str, matcher: Matcher | None = N
     return matched_partitions_of(pairs, spec, img)
 
 
-def matched_catalog_on_index(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    spec, img = _lazy_indexes(spark, folder)
-    return matched_catalog(positional_matcher(radius, same_cell_rule=False)(spec, img))
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), appended to PUBLISHED_SURVEYS_SQL: index
 # rows ranked within each cell by id text, groups of 10000.

@@ -19,6 +19,7 @@ from skyjoin.plans.crossmatch import (
     MATCHED_CATALOG_COLUMNS,
     catalog_columns,
     id_filter,
+    match_statistics,
     matched_catalog_spectra_images,
     nearest_pairs,
     same_cell,
@@ -58,14 +59,8 @@ def same_cell_matches(spark: SparkSession, folder: str, radius: float = DEFAULT_
 
 
 def match_count(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """Number of rows of the merged cross-match."""
-    final = same_cell(spectra_images_nearest(spark, folder, radius), "spec_", "img_")
-    merged = (final.select("spec_object_id", "img_object_id")
-              .join(published_spectra(spark, folder).select(F.col("object_id").alias("spec_object_id")),
-                    "spec_object_id")
-              .join(published_images(spark, folder).select(F.col("object_id").alias("img_object_id")),
-                    "img_object_id"))
-    return merged.agg(F.count(F.lit(1)).alias("n_rows"))
+    """Number of rows of the merged cross-match: one per final match, as published ids are unique."""
+    return match_statistics(spark, folder, radius).select(F.col("final_matches").alias("n_rows"))
 
 
 def pair_columns(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
@@ -102,35 +97,33 @@ def semi_join_payload(spark: SparkSession, folder: str, radius: float = DEFAULT_
 # ---------------------------------------------------------------------------
 
 def match_radius_sweep(spark: SparkSession, folder: str, radii: Sequence[float] = DEFAULT_RADII) -> DataFrame:
-    """Match statistics at several radii from one spatial join at the largest radius."""
+    """Match statistics at several radii.
+
+    The nearest image does not depend on the radius, so one search at the
+    largest radius and conditional counts give all rows.
+    """
     radii = sorted({float(r) for r in radii})
-    pairs = spectra_images_pairs(spark, folder, max(radii))
-    swept = pairs.withColumn("radius_arcsec", F.explode(F.array(*[F.lit(r) for r in radii])))
-    swept = swept.where(F.col("sep_arcsec") < F.col("radius_arcsec"))
-    best = swept.groupBy("radius_arcsec", "spec_object_id", "spec_healpix").agg(
-        F.min(F.struct("sep_arcsec", "img_id_num", "img_healpix")).alias("b"))
-    differ = F.col("spec_healpix") != F.col("b.img_healpix")
-    stats = best.groupBy("radius_arcsec").agg(
-        F.count(F.lit(1)).alias("initial_matches"),
-        F.count_if(differ).alias("lost_at_borders"),
-        F.count_if(~differ).alias("final_matches"))
-    grid = spark.range(len(radii)).select(
-        F.element_at(F.array(*[F.lit(r) for r in radii]), (F.col("id") + 1).cast("int")).alias("radius_arcsec"))
-    return grid.join(stats, "radius_arcsec", "left").select(
-        "radius_arcsec", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                           for c in ("initial_matches", "lost_at_borders", "final_matches")])
+    near = spectra_images_nearest(spark, folder, max(radii))
+    differ = F.col("spec_healpix") != F.col("img_healpix")
+
+    def counts(radius: float) -> F.Column:
+        inside = F.col("sep_arcsec") < radius
+        return F.struct(F.lit(radius).alias("radius_arcsec"), F.count_if(inside).alias("initial_matches"),
+                        F.count_if(inside & differ).alias("lost_at_borders"),
+                        F.count_if(inside & ~differ).alias("final_matches"))
+
+    return near.agg(F.array(*[counts(r) for r in radii]).alias("rows")).select(F.inline("rows"))
 
 
 def border_loss_report(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Spectra whose nearest image lies in another cell, and whether an own-cell image was also inside."""
-    pairs = spectra_images_pairs(spark, folder, radius)
-    near = spectra_images_nearest(spark, folder, radius)
-    own_cell = pairs.groupBy("spec_object_id").agg(
-        F.max((F.col("img_healpix") == F.col("spec_healpix")).cast("int")).alias("own"))
-    lost = near.where(F.col("spec_healpix") != F.col("img_healpix"))
-    return lost.join(own_cell, "spec_object_id", "left").select(
-        "spec_object_id", "img_object_id", "spec_healpix", "img_healpix", "sep_arcsec",
-        (F.coalesce(F.col("own"), F.lit(0)) == 1).alias("same_cell_alternative"))
+    own = F.col("img_healpix") == F.col("spec_healpix")
+    best = spectra_images_pairs(spark, folder, radius).groupBy("spec_object_id", "spec_healpix").agg(
+        F.min(F.struct("sep_arcsec", "img_id_num", "img_object_id", "img_healpix")).alias("near"),
+        F.bool_or(own).alias("same_cell_alternative"))
+    return best.where(F.col("spec_healpix") != F.col("near.img_healpix")).select(
+        "spec_object_id", "near.img_object_id", "spec_healpix", "near.img_healpix", "near.sep_arcsec",
+        "same_cell_alternative")
 
 
 def ra_wrap_matches(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:

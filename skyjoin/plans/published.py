@@ -1,10 +1,11 @@
-"""The published surveys as lazy plans over the raw tables.
+"""The published surveys over the raw tables of a folder.
 
 ``ingest`` keeps each object's latest valid delivery and ``publish`` attaches
-its single usable catalog entry.  These functions only build DataFrames;
-the jobs in :mod:`skyjoin.plans.jobs` decide what to write.  Queries that
-need only ids and positions select those columns, and Spark prunes the
-payloads from every step except the array-size checks of validation.
+its single usable catalog entry.  Whole surveys are lazy plans; the jobs in
+:mod:`skyjoin.plans.surveys` decide what to write.  Ids, positions and cells
+come from a thin catalog that is written on first use and read again while
+the raw files stay the same, because checking the deliveries means reading
+every array once.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from skyjoin.operators.ingest import (
 )
 from skyjoin.operators.shaping import shaped_image_rows, shaped_spectrum_rows
 from skyjoin.operators.publish import attach_catalog, catalog_entries, publish_rejects, published
-from skyjoin.sources.tables import read_table
+from skyjoin.sources.kept import kept_dataset
+from skyjoin.sources.tables import read_table, table_path
 
+THIN_SCHEMA = "object_id string, ra double, dec double, healpix long"
 PUBLISHED_SPECTRA_COLUMNS = SHAPED_SPECTRA_COLUMNS + ["ra", "dec"]
 PUBLISHED_IMAGE_COLUMNS = SHAPED_IMAGE_COLUMNS + ["ra", "dec"]
 
@@ -80,15 +83,31 @@ def published_images(spark: SparkSession, folder: str, only_ids: DataFrame | Non
     return published(images_with_catalog(spark, folder, latest), SHAPED_IMAGE_COLUMNS)
 
 
+def thin_catalog(spark: SparkSession, folder: str, survey: str, published: DataFrame | None = None) -> DataFrame:
+    """Stored ids, positions and cells of a published survey.
+
+    On first use they are taken from ``published``, if that is at hand, or
+    else from the raw tables.
+    """
+    plan, tables = {"spectra": (published_spectra, ("spec_raw", "spec_catalog")),
+                    "images": (published_images, ("img_raw", "img_catalog"))}[survey]
+
+    def write(path: str) -> None:
+        rows = published if published is not None else plan(spark, folder)
+        rows.select("object_id", "ra", "dec", "healpix").write.parquet(path)
+
+    path = kept_dataset(spark, f"{survey}_catalog", [table_path(folder, t) for t in tables], write)
+    return spark.read.schema(THIN_SCHEMA).parquet(path)
+
+
 def thin_spectra(spark: SparkSession, folder: str) -> DataFrame:
     """Ids, positions and cells of published spectra."""
-    return published_spectra(spark, folder).select("object_id", "ra", "dec", "healpix")
+    return thin_catalog(spark, folder, "spectra")
 
 
 def thin_images(spark: SparkSession, folder: str) -> DataFrame:
     """Ids, positions and cells of published images, with the integer id for tie-breaks."""
-    return published_images(spark, folder).select(
-        "object_id", "ra", "dec", "healpix", F.col("object_id").cast("long").alias("id_num"))
+    return thin_catalog(spark, folder, "images").withColumn("id_num", F.col("object_id").cast("long"))
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,7 @@ from skyjoin.plans.published import (
     quarantine,
     spectra_latest,
     spectra_with_catalog,
+    thin_catalog,
     thin_images,
     thin_spectra,
 )
@@ -87,23 +88,27 @@ def ingest_image_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, path, shaped.schema, SHAPED_IMAGE_COLUMNS)
 
 
-def _publish(spark: SparkSession, joined: DataFrame, survey: str, columns: list[str], description: str) -> DataFrame:
+def _publish(spark: SparkSession, folder: str, joined: DataFrame, survey: str, columns: list[str],
+             description: str) -> DataFrame:
+    """Write a survey, its quarantine and, for later matches, its thin catalog."""
     run = new_run_dir(spark, f"publish_{survey}")
     out = published(joined, columns[:-2])
     path = write_dataset(out, f"{run}/{survey}", description=description)
     write_dataset(publish_rejects(joined, survey), f"{run}/quarantine")
-    return read_dataset(spark, path, out.schema, columns)
+    stored = read_dataset(spark, path, out.schema, columns)
+    thin_catalog(spark, folder, survey, stored)
+    return stored
 
 
 def publish_spectra_with_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Shaped spectra with catalog ra, dec and cell; objects without one usable entry are quarantined."""
-    return _publish(spark, spectra_with_catalog(spark, folder), "spectra", PUBLISHED_SPECTRA_COLUMNS,
+    return _publish(spark, folder, spectra_with_catalog(spark, folder), "spectra", PUBLISHED_SPECTRA_COLUMNS,
                     "Spectra with catalog coordinates (degrees) and HEALPix cell (NESTED, nside 16).")
 
 
 def publish_images_with_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Shaped images with catalog ra, dec and cell; objects without one usable entry are quarantined."""
-    return _publish(spark, images_with_catalog(spark, folder), "images", PUBLISHED_IMAGE_COLUMNS,
+    return _publish(spark, folder, images_with_catalog(spark, folder), "images", PUBLISHED_IMAGE_COLUMNS,
                     "Image cutouts with catalog coordinates (degrees) and HEALPix cell (NESTED, nside 16).")
 
 
@@ -376,7 +381,8 @@ def select_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def project_columns(spark: SparkSession, folder: str, columns: Sequence[str] = DEFAULT_MATCH_COLUMNS) -> DataFrame:
     """Published spectra restricted to the given columns before matching; the id comes first."""
     ordered = [c for c in columns if c == "object_id"] + [c for c in columns if c != "object_id"]
-    return select_exact(published_spectra(spark, folder), ordered)
+    thin = thin_spectra(spark, folder)
+    return select_exact(thin if set(ordered) <= set(thin.columns) else published_spectra(spark, folder), ordered)
 
 
 def filter_rows(spark: SparkSession, folder: str, limit: float = 22.5) -> DataFrame:
@@ -411,12 +417,19 @@ def spectrum_quality(pdf: pd.DataFrame) -> pd.DataFrame:
                          "n_good_samples": good, "median_snr": snr})
 
 
-def map_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """A user function (per-spectrum usable samples and median S/N) applied to every raw spectrum row."""
-    raw = read_table(spark, folder, "spec_raw").select(
-        "object_id", "source_file", "spectrum_flux", "spectrum_ivar", "spectrum_mask")
-    return map_rows_with(raw, spectrum_quality,
-                         "object_id string, source_file string, n_good_samples int, median_snr double")
+QUALITY_COLUMNS = ("object_id", "source_file", "spectrum_flux", "spectrum_ivar", "spectrum_mask")
+QUALITY_SCHEMA = "object_id string, source_file string, n_good_samples int, median_snr double"
+
+
+def map_rows(spark: SparkSession, folder: str, function: Callable[[pd.DataFrame], pd.DataFrame] = spectrum_quality,
+             schema=QUALITY_SCHEMA, survey: str = "spectra", columns: Sequence[str] = QUALITY_COLUMNS) -> DataFrame:
+    """A user's function applied to every raw row of a survey ('spectra' or 'images').
+
+    It gets batches of the named ``columns`` and returns rows of ``schema``.
+    By default it counts each spectrum's usable samples and their median
+    signal-to-noise.
+    """
+    return map_rows_with(select_exact(read_table(spark, folder, SURVEY_TABLES[survey]), columns), function, schema)
 
 
 # ---------------------------------------------------------------------------

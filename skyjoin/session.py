@@ -9,7 +9,6 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,10 +17,11 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "skyjoin.work.dir"
 
 # Settings every job relies on: adaptive execution (runtime coalescing, skew
-# splitting of joins and of rebalanced writes) and UTC timestamps.  Jobs
-# write only into fresh folders, so the version 2 file committer, which moves
-# each task's files once instead of twice, is safe and cuts the cost of
-# partitioned writes with many small partitions.
+# splitting of joins and of rebalanced writes) and UTC timestamps.  The
+# version 2 file committer moves each task's files once instead of twice,
+# which cuts the cost of writes with many small partitions.  It can leave
+# files of a job that died; jobs write to fresh folders that nobody reads
+# before they are complete, and streams append rows that may safely repeat.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -87,7 +87,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, so that no write ever replaces old output."""
-    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -3,38 +3,40 @@
 Raw spectra files are read as a file stream with the declared raw schema.
 Each micro-batch runs the batch logic through ``foreachBatch``:
 
-* :func:`stream_ingest` merges shaped rows into a keyed table holding each
-  object's latest delivery (invalid ones kept as quarantined rows);
-* :func:`stream_cross_match` additionally publishes, matches and merges
-  the spectra the batch touched, against an image survey that stays fixed
-  for the run, and replaces their rows in a keyed result table.
-
-The nearest image of a spectrum does not depend on other spectra, so a
-micro-batch needs no state beyond the keyed tables; progress lives in the
-stream checkpoint, and the idempotent merges make a replayed batch harmless.
-When the stream has read everything, the tables equal the batch jobs'
-results, however the stream was split into batches or restarted.
+* :func:`stream_ingest` appends shaped rows, invalid ones marked;
+* :func:`stream_cross_match` also publishes, matches and merges them,
+  against a spectra catalog and an image survey that stay fixed for the run.
+  A spectrum without a match, or kept out, gets a row with the reason.
+
+The result of a delivered row depends on no other spectrum, so a micro-batch
+needs no state.  Progress lives in the stream checkpoint, and the newest
+delivery of each spectrum is chosen on reading (see
+:mod:`skyjoin.streaming.state`).  When the stream has read everything, the
+tables equal the batch jobs' results, however the stream was split into
+batches, stopped or restarted.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skyjoin.operators.ingest import DELIVERY_ORDER, SHAPED_SPECTRA_COLUMNS, accepted
+from skyjoin.operators.ingest import DELIVERY_ORDER, SHAPED_SPECTRA_COLUMNS, accepted, ingest_rejects, latest_rows
 from skyjoin.operators.publish import attach_catalog, catalog_entries
 from skyjoin.operators.shaping import shaped_spectrum_rows
 from skyjoin.plans.crossmatch import DEFAULT_RADIUS, MERGED_COLUMNS, merge_payloads, nearest_pairs, same_cell
+from skyjoin.plans.published import published_images
 from skyjoin.session import new_run_dir
+from skyjoin.sources.kept import written_once
 from skyjoin.sources.sinks import write_dataset
 from skyjoin.sources.tables import SPEC_RAW_SCHEMA, read_table
-from skyjoin.streaming.state import DEFAULT_BUCKETS, read_table_or_none, upsert_latest, upsert_replace
+from skyjoin.streaming.state import append_rows, current_rows
 
-SPECTRA_STATE = "spectra_state"
-RESULTS_STATE = "results_state"
+# Why a spectrum has no merged row although its delivery is sound and published.
+NO_MATCH = "no_match"
 
 
 @dataclass
@@ -48,11 +50,11 @@ class StreamPaths:
 
     @property
     def spectra(self) -> str:
-        return f"{self.root}/{SPECTRA_STATE}"
+        return f"{self.root}/spectra"
 
     @property
     def results(self) -> str:
-        return f"{self.root}/{RESULTS_STATE}"
+        return f"{self.root}/results"
 
 
 def raw_spectra_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -66,83 +68,88 @@ def raw_spectra_stream(spark: SparkSession, source: str, file_glob: str | None =
     return reader.parquet(source)
 
 
-def _merge_spectra(spark: SparkSession, paths: StreamPaths, batch: DataFrame, batch_id: int,
-                   n_buckets: int) -> DataFrame:
-    rows = shaped_spectrum_rows(batch).drop("raw_id")
-    upsert_latest(spark, paths.spectra, rows, "object_id", DELIVERY_ORDER, batch_id, n_buckets)
-    return rows.select("object_id").distinct()
-
-
-def shaped_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current shaped spectra table kept by a stream."""
-    state = spark.read.parquet(paths.spectra)
-    return accepted(state, SHAPED_SPECTRA_COLUMNS)
-
+# ---------------------------------------------------------------------------
+# Ingest
+# ---------------------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, source: str, paths: StreamPaths, *, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None, n_buckets: int = DEFAULT_BUCKETS):
+                  max_files_per_trigger: int | None = None):
     """Start the ingest stream (available-now trigger); returns the streaming query."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        _merge_spectra(spark, paths, batch, batch_id, n_buckets)
+        append_rows(paths.spectra, shaped_spectrum_rows(batch).drop("raw_id"), "object_id")
 
     return (raw_spectra_stream(spark, source, file_glob, max_files_per_trigger).writeStream
             .foreachBatch(each).option("checkpointLocation", paths.checkpoint)
             .trigger(availableNow=True).start())
 
 
-def _published_images_fixed(spark: SparkSession, folder: str, root: str) -> str:
-    """The image survey held fixed for a stream: written on the first start, reused on restarts.
+def _ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    schema = shaped_spectrum_rows(spark.createDataFrame([], SPEC_RAW_SCHEMA)).drop("raw_id").schema
+    return current_rows(spark, paths.spectra, "object_id", schema)
+
+
+def shaped_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The current shaped spectra table of an ingest stream."""
+    return accepted(_ingested(spark, paths), SHAPED_SPECTRA_COLUMNS)
+
 
-    Each attempt writes to a folder of its own and is noted only when it is
-    complete, so what a stopped attempt has left is never read.
-    """
-    from skyjoin.plans.published import published_images
-    ready = read_table_or_none(spark, f"{root}/images_ready", "path string")
-    done = None if ready is None else ready.agg(F.min("path")).first()[0]
-    if done:
-        return done
-    path = f"{root}/images-{uuid.uuid4().hex[:12]}"
-    write_dataset(published_images(spark, folder), path, description="Image survey held fixed for the stream.")
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{root}/images_ready")
-    return path
+def shaped_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Spectra whose latest delivery so far is unusable."""
+    return ingest_rejects(_ingested(spark, paths), "spectra")
+
+
+# ---------------------------------------------------------------------------
+# Cross-match
+# ---------------------------------------------------------------------------
+
+def matched_rows(latest: DataFrame, entries: DataFrame, images: DataFrame, radius: float) -> DataFrame:
+    """One row per delivered spectrum: its merged match, or the ``reason`` why it has none."""
+    joined = attach_catalog(latest, entries, "object_id").withColumn(
+        "reason", F.when(~F.col("valid"), F.lit("bad_arrays")).otherwise(F.col("reason")))
+    spectra = joined.where(F.col("reason").isNull()).withColumn("healpix", F.col("cat_healpix"))
+    thin = images.select("object_id", "ra", "dec", "healpix", F.col("object_id").cast("long").alias("id_num"))
+    near = same_cell(nearest_pairs(spectra.select("object_id", "ra", "dec", "healpix"), thin,
+                                   radius, "spec_", "img_", "id_num"), "spec_", "img_")
+    merged = merge_payloads(near, spectra, images)
+    delivered = joined.select(F.col("object_id").alias("spec_object_id"), *DELIVERY_ORDER, F.col("reason").alias("kept_out"))
+    reason = F.when(F.col("object_id").isNull(), F.coalesce("kept_out", F.lit(NO_MATCH)))
+    return delivered.join(merged, "spec_object_id", "left").select(*MERGED_COLUMNS, *DELIVERY_ORDER, reason.alias("reason"))
 
 
 def stream_cross_match(spark: SparkSession, source: str, folder: str, paths: StreamPaths, *,
                        images_path: str | None = None, radius: float = DEFAULT_RADIUS,
-                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                       n_buckets: int = DEFAULT_BUCKETS):
+                       file_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Start the cross-match stream; the spectra catalog and the published images stay fixed."""
-    images_path = images_path or _published_images_fixed(spark, folder, paths.root)
+    images_path = images_path or written_once(
+        spark, f"{paths.root}/images_ready", "stream_images",
+        lambda path: write_dataset(published_images(spark, folder), path,
+                                   description="Image survey held fixed for the stream."))
     images = spark.read.parquet(images_path)
-    img_thin = images.select("object_id", "ra", "dec", "healpix", F.col("object_id").cast("long").alias("id_num"))
     entries = catalog_entries(read_table(spark, folder, "spec_catalog"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_spectra(spark, paths, batch, batch_id, n_buckets)
-        state = spark.read.parquet(paths.spectra).join(touched, "object_id", "left_semi")
-        joined = attach_catalog(accepted(state, SHAPED_SPECTRA_COLUMNS + ["source_file"]), entries, "object_id")
-        spectra = joined.where(F.col("reason").isNull()).withColumn("healpix", F.col("cat_healpix"))
-        near = same_cell(nearest_pairs(spectra.select("object_id", "ra", "dec", "healpix"), img_thin,
-                                       radius, "spec_", "img_", "id_num"), "spec_", "img_")
-        merged = merge_payloads(near, spectra, images).withColumn("matched", F.lit(True))
-        empty = touched.join(merged.select(F.col("spec_object_id").alias("object_id")), "object_id", "left_anti")
-        unmatched = empty.select(
-            F.col("object_id").alias("spec_object_id"),
-            *[F.lit(None).cast(merged.schema[c].dataType).alias(c) for c in MERGED_COLUMNS[1:]],
-            F.lit(False).alias("matched"))
-        upsert_replace(spark, paths.results, merged.unionByName(unmatched), "spec_object_id", batch_id, n_buckets)
+        latest = latest_rows(shaped_spectrum_rows(batch), ["object_id"])
+        append_rows(paths.results, matched_rows(latest, entries, images, radius), "spec_object_id")
 
     return (raw_spectra_stream(spark, source, file_glob, max_files_per_trigger).writeStream
             .foreachBatch(each).option("checkpointLocation", paths.checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _results(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    stored: T.StructType = spark.read.parquet(paths.results).schema
+    return current_rows(spark, paths.results, "spec_object_id", stored)
+
+
 def result_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current merged cross-match kept by a stream."""
-    state = read_table_or_none(spark, paths.results)
-    if state is None:
-        raise ValueError(f"no results under {paths.results}")
-    return state.where(F.col("matched")).select(*MERGED_COLUMNS)
+    """The current merged cross-match kept by a stream that has read at least one batch."""
+    return _results(spark, paths).where(F.col("reason").isNull()).select(*MERGED_COLUMNS)
+
+
+def result_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Spectra kept out of the match so far, with the reason; unmatched ones are not among them."""
+    return _results(spark, paths).where(F.col("reason") != NO_MATCH).select(
+        F.lit("spectra").alias("survey"), F.col("spec_object_id").alias("object_id"), "reason", "source_file")
 
 
 # ---------------------------------------------------------------------------
@@ -152,14 +159,12 @@ def result_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def stream_ingest_spectra(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the spectra file of a table folder into a shaped table; returns the table when done."""
     paths = StreamPaths(new_run_dir(spark, "stream_ingest_spectra"))
-    query = stream_ingest(spark, folder, paths, file_glob="spec_raw.parquet")
-    query.awaitTermination()
+    stream_ingest(spark, folder, paths, file_glob="spec_raw.parquet").awaitTermination()
     return shaped_table(spark, paths)
 
 
 def stream_cross_match_spectra(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the spectra file of a table folder through the cross-match; returns the result when done."""
     paths = StreamPaths(new_run_dir(spark, "stream_cross_match_spectra"))
-    query = stream_cross_match(spark, folder, folder, paths, file_glob="spec_raw.parquet")
-    query.awaitTermination()
+    stream_cross_match(spark, folder, folder, paths, file_glob="spec_raw.parquet").awaitTermination()
     return result_table(spark, paths)

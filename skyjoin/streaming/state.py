@@ -1,83 +1,33 @@
-"""Keyed tables that micro-batches merge into.
+"""Keyed tables that micro-batches append to.
 
-A keyed table holds one row per key, partitioned by ``bucket`` (a hash of
-the key).  A micro-batch rewrites only the buckets its keys fall in:
+Every row carries its delivery key (arrival time, then file).  A micro-batch
+only appends its own rows; the current table is the newest row of each key,
+chosen on reading.  Nothing written earlier is touched, so a stop at any
+point loses nothing, and a batch that runs again only repeats rows that the
+choice drops.  A key that should disappear gets a newer row that says so.
 
-1. read the affected buckets of the table (a partition filter);
-2. merge them with the batch's rows;
-3. write the merged buckets to a staging folder of that batch;
-4. replace those buckets in the table (dynamic partition overwrite).
-
-Both merge rules below are idempotent: running a batch again after a
-failure, at any step, leaves the same table.  Step 3 exists because Spark
-cannot overwrite the folders a query is reading.  Rows are never deleted
-outright: a key that should disappear keeps a row with a flag, so that its
-bucket is always rewritten and stale rows cannot survive.
+History can be cut by writing the current rows to a new folder (:func:`compact`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyjoin.operators.ingest import latest_rows
-
-BUCKET = "bucket"
-STAGING = "_staging"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise  # any other fault must not pass for an empty table
-
-
-def _replace_buckets(spark: SparkSession, path: str, merged: DataFrame, batch_id: int) -> None:
-    staging = f"{path}/{STAGING}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    (staged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+from skyjoin.sources.kept import read_or_none
 
 
-def _affected(spark: SparkSession, path: str, updates: DataFrame, schema) -> tuple[DataFrame | None, list[int]]:
-    buckets = sorted(r[BUCKET] for r in updates.select(BUCKET).distinct().collect())
-    current = read_table_or_none(spark, path, schema)
-    if current is not None:
-        current = current.where(F.col(BUCKET).isin(buckets))
-    return current, buckets
+def append_rows(path: str, rows: DataFrame, key: str) -> None:
+    """Append a batch's newest row of each key."""
+    latest_rows(rows, [key]).write.mode("append").parquet(path)
 
 
-def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, order: Sequence[str],
-                  batch_id: int, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` keeping, per key, the row with the greatest ``order`` tuple."""
-    updates = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    current, _ = _affected(spark, path, updates, updates.schema)
-    both = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    merged = latest_rows(both, [key], order).select(*updates.columns)
-    _replace_buckets(spark, path, merged, batch_id)
+def current_rows(spark: SparkSession, path: str, key: str, schema) -> DataFrame:
+    """The newest row of each key; an empty table before the first batch."""
+    rows = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else latest_rows(rows, [key])
 
 
-def upsert_replace(spark: SparkSession, path: str, updates: DataFrame, key: str, batch_id: int,
-                   n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of every key present in ``updates`` by its row there (one row per key)."""
-    updates = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    current, _ = _affected(spark, path, updates, updates.schema)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.select(*updates.columns).join(updates.select(key), key, "left_anti")
-        merged = kept.unionByName(updates)
-    _replace_buckets(spark, path, merged, batch_id)
+def compact(spark: SparkSession, path: str, key: str, target: str) -> None:
+    """Write the newest row of each key of a table to the new folder ``target``."""
+    current_rows(spark, path, key, spark.read.parquet(path).schema).write.parquet(target)

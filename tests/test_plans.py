@@ -1,7 +1,9 @@
 """Physical plans of the matching jobs: what a scan reads and how pairs are found."""
 
-from skyjoin.plans import crossmatch, indexing
-from skyjoin.plans.published import thin_spectra
+import re
+
+from skyjoin.plans import aligned, crossmatch, indexing, surveys
+from skyjoin.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -15,9 +17,26 @@ def test_match_uses_equi_join_and_no_python(spark, data_dir):
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
 
 
-def test_thin_scan_reads_no_measurements(spark, data_dir):
-    plan = plan_text(thin_spectra(spark, f"{data_dir}/sf0.01"))
-    assert "SPECTROSYNFLUX" not in plan and "VDISP" not in plan
+def test_thin_catalog_reads_ids_positions_and_cells_only(spark, data_dir):
+    plan = surveys.scan_catalog(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    schemas = set(re.findall(r"ReadSchema: (\S+)", plan))
+    assert schemas == {"struct<object_id:string,ra:double,dec:double,healpix:bigint>"}
+
+
+def test_reports_plan_no_nested_loop_join(spark, data_dir):
+    for job in (surveys.catalog_quality_report, aligned.multi_survey_statistics):
+        assert "NestedLoop" not in plan_text(job(spark, f"{data_dir}/sf0.01"))
+
+
+def test_cells_are_pruned_on_a_partitioned_table(spark, data_dir, tmp_path):
+    raw = read_table(spark, f"{data_dir}/sf0.001", "spec_raw")
+    raw.write.partitionBy("healpix").parquet(f"{tmp_path}/spec_raw.parquet")
+    cell = raw.first()["healpix"]
+    found = surveys.scan_cells(spark, str(tmp_path), [cell, cell, -1])
+    assert found.count() == raw.where(raw["healpix"] == cell).count() > 0
+    assert {path.split("healpix=")[1].split("/")[0] for path in
+            [r[0] for r in found.select("_metadata.file_path").distinct().collect()]} == {str(cell)}
+    assert "PartitionFilters: [healpix" in plan_text(found)
 
 
 def test_pruned_layout_read_filters_partitions(spark, data_dir):
