@@ -1,13 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of word shingles, weighted by how often each occurs.  Every
-shingle falls into one of the fingerprint's slots by its hash and draws a
-gamma-based sample for its weight there (Ioffe, 2010); the smallest sample
-names the slot.  Two texts agree in a slot with a probability equal to the
-generalised Jaccard similarity (sum of the lesser weights over sum of the
-greater ones) of their shingles in it, so the share of equal slots estimates
-that of the texts.  One sample per shingle fills all slots, instead of one
-per shingle and slot.
+A text is a bag of word shingles, weighted by how often each occurs.  In every
+slot of the fingerprint each shingle draws a gamma-based sample for its weight
+(Ioffe, 2010), and the smallest one fills the slot.  Two texts agree in a slot
+with a probability equal to the generalised Jaccard similarity of their
+shingles (sum of the lesser weights over sum of the greater ones), so the share
+of equal slots estimates it.
 """
 
 from __future__ import annotations
@@ -26,22 +24,33 @@ _MOST_PARTITIONS = 20_000
 
 def _uniform(bits: Column) -> Column:
     """32 bits as a number above 0 and below 1."""
-    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(1 << 32)
+    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) * (1 / (1 << 32))
 
 
-def sample(term: Column, weight: Column) -> tuple[Column, Column]:
-    """The order and the name of the consistent sample of a term hash with a positive weight."""
-    draws = [F.xxhash64(term, F.lit(i)) for i in range(3)]
-    halves = [half for d in draws for half in (_uniform(d), _uniform(F.shiftrightunsigned(d, 32)))]
-    step = -F.log(halves[0] * halves[1])  # Gamma(2, 1)
-    level = -F.log(halves[2] * halves[3])  # Gamma(2, 1)
-    shift = halves[4]
-    rank = F.floor(F.log(weight) / step + shift)
-    return F.log(level) - step * (rank - shift) - step, F.xxhash64(term, rank)
+def sample(term: Column, weight: Column, slot: int) -> Column:
+    """The consistent sample, from 0 to 1, of a term hash with a weight of at least 1; equal samples have equal terms.
+
+    Ioffe draws a step r and a level c from Gamma(2, 1) and a shift b from
+    (0, 1).  They set the weights e^(r(t - b)), t = 0, 1, ..., at which the
+    sample changes, and its size c / e^(r(t + 1 - b)) from each of them on.
+    Here the size at weight 1 is drawn first, which is exponential; given it,
+    the first weight above 1 at which the sample changes is 1 plus an
+    exponential number over that size, and r is the logarithm of that weight
+    plus an exponential number.  This is the same distribution, and a term
+    that occurs once needs no logarithm.
+    """
+    first = F.xxhash64(term, F.lit(slot))
+    more = F.xxhash64(term, F.lit(slot), F.lit(1))
+    once = (F.shiftrightunsigned(first, 12) + 0.5) * (1 / (1 << 52))
+    size = -F.log1p(-once)
+    change = 1 - F.log(_uniform(more)) / size
+    step = F.log(change) - F.log(_uniform(F.shiftrightunsigned(more, 32)))
+    steps = F.floor(F.log(weight / change) / step) + 1
+    return F.when((weight == 1) | (weight < change), once).otherwise(-F.expm1(-size * F.exp(-step * steps)))
 
 
 def fingerprints(texts: DataFrame, *keys: str, slots: int = SLOTS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(keys, slot, name) of the filled slots of each text; ``keys`` identify the rows of ``texts``.
+    """(keys, fingerprint) of each text, four hex digits a slot; ``keys`` identify the rows of ``texts``.
 
     Texts shorter than a shingle count as one; texts without words as one
     empty word.  If ``texts`` is partitioned by one of the keys, nothing is
@@ -51,23 +60,16 @@ def fingerprints(texts: DataFrame, *keys: str, slots: int = SLOTS, shingle_words
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
     terms = texts.select(*keys, words.alias("words")).select(*keys, "words", F.explode(starts).alias("start"))
     terms = terms.select(*keys, F.xxhash64(*[F.get("words", F.col("start") + i) for i in range(shingle_words)]).alias("term"))
-    order, name = sample(F.col("term"), F.col("weight"))
-    drawn = terms.groupBy(*keys, "term").agg(F.count("*").alias("weight")) \
-        .select(*keys, F.pmod("term", F.lit(slots)).cast("int").alias("slot"), order.alias("order"), name.alias("name"))
-    return drawn.groupBy(*keys, "slot").agg(F.min_by("name", "order").alias("name"))
-
-
-def _written(names: Column) -> Column:
-    """A fingerprint as text: four hex digits a slot, 0000 for an empty one."""
-    digits = F.transform(names, lambda x: F.coalesce(F.lpad(F.lower(F.hex(F.pmod(x, F.lit(65535)) + 1)), 4, "0"), F.lit("0000")))
-    return F.array_join(digits, "")
+    weighted = terms.groupBy(*keys, "term").agg(F.count("*").alias("weight"))
+    least = weighted.groupBy(*keys).agg(*[F.min(sample(F.col("term"), F.col("weight"), i)).alias(f"slot{i}") for i in range(slots)])
+    digits = F.transform(F.array(*[f"slot{i}" for i in range(slots)]), lambda x: F.lpad(F.lower(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 16)))), 4, "0"))
+    return least.select(*keys, F.array_join(digits, "").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
-    """Share of equal slots of two written fingerprints among those that either has filled."""
+    """Share of equal slots of two fingerprints."""
     cut = lambda text, i: F.substring(text, i * 4 + 1, F.lit(4))
-    count = lambda test: F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), F.lit(0), lambda n, i: n + test(cut(a, i), cut(b, i)).cast("int"))
-    return count(lambda x, y: (x == y) & (x != "0000")) / count(lambda x, y: (x != "0000") | (y != "0000"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), F.lit(0), lambda n, i: n + (cut(a, i) == cut(b, i)).cast("int")) / slots
 
 
 class Neighbours:
@@ -111,10 +113,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows = order.with_next(order.rows, "text", "next_text").withColumn("edited", edited)
     both = rows.select("group", "place", F.explode(F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
     drawn = fingerprints(both.select("group", "place", "v.version", "v.text"), "group", "place", "version")
-    names = drawn.groupBy("group", "place", "version").agg(F.map_from_entries(F.collect_list(F.struct("slot", "name"))).alias("names"))
-    names = names.select("group", "place", "version", _written(F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.col("names")[i])).alias("print"))
-    prints = names.groupBy("group", "place").agg(F.max(F.when(F.col("version") == 0, F.col("print"))).alias("fingerprint"),
-                                                 F.max(F.when(F.col("version") == 1, F.col("print"))).alias("edited_fingerprint"))
+    prints = drawn.groupBy("group", "place").agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
+                                                 F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
     about = rows.select("group", "place", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     found = order.with_next(stored(about.join(prints, ["group", "place"]), "fingerprints"), "fingerprint", "next_fingerprint")
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",

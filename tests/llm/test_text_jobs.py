@@ -133,6 +133,16 @@ def test_likeness_estimates_generalised_jaccard(docs, rows, empty):
     assert weighted_fingerprint.compare_with_edits(empty).count() == 0
 
 
+def test_likeness_counts_how_often_a_phrase_is_repeated(spark):
+    tail = lambda i: " ".join(f"w{i}x{j}" for j in range(200))
+    texts = ["one two three four five " * (1000 if i % 4 < 2 else 400) + tail(i) for i in range(40)]
+    found = by_id(weighted_fingerprint.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "near_next")
+    bags = [Counter(tuple(w[i: i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    for even in (0, 1):  # pairs with equal and with different numbers of repeats
+        pairs = [(i, bags[i], bags[(i + 1) % 40]) for i in range(even, 40, 2)]
+        assert abs(np.mean([found[i][0] - (a & b).total() / (a | b).total() for i, a, b in pairs])) < 0.05
+
+
 def test_quality_learns_what_marks_bad_texts(spark, empty):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["house", "river", "walks", "green", "over", "and"]) + rng.choice("stuv") for _ in range(rng.randint(5, 90)))
