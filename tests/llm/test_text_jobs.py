@@ -224,6 +224,19 @@ def test_main_text_without_template_and_side_elements(spark):
     assert main_text.main_text("<div>x</div><article><h1>A</h1>b<br>c<script>'</p>'</script></article>", {}) == "A b c"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post tag-search'>Story</article>", "Story"),
+    ("<article class='post comments-open'>Story</article><div class='comments'><article>Nice one, I read it all</article></div>", "Story"),
+    ("<article class=related>Story</article>", "Story"),
+    ("<div class='content has-sidebar'><p>Story</div><div class='box sidebar'>Tips</div>", "Story"),
+    ("<div>Top</div><div class=search><p>A long story<p>and its end</div>", "Top A long story and its end"),
+    ("<div class=search><main>Story</main>Find more pages here</div>", "Story"),
+    ("<article><h1>Title</h1><div class=notice>A long story</div></article>", "Title A long story"),
+])
+def test_names_never_drop_the_article(page, text):
+    assert main_text.main_text(page, {}) == text
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "c", "f", '{"b":1, "a":"x"}', "b"), (1, "b", "f", '{"a":3}', "a"), (1, "b", "f", '{"a":3}', "a"), (1, "a", "g", "[1]", None),
              (1, "x", "f", '{"a":"q","z":1}', "y"), (1, "y", "f", "{}", "x"), (None, "a", "f", "{}", None)]
