@@ -224,6 +224,18 @@ def test_main_text_without_template_and_side_elements(spark):
     assert main_text.main_text("<div>x</div><article><h1>A</h1>b<br>c<script>'</p>'</script></article>", {}) == "A b c"
 
 
+def test_template_is_what_most_pages_of_a_host_share(spark):
+    page = lambda n: f"<body class='p{n} topic{'abc'[n % 3]}'><div>Home News</div><div><p>Story {n}<p>Part {n}</div><div>All rights reserved</div>"
+    # One host with a stub and another layout, one with three pages of which two are copies, one with copies only.
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)] + [(20, "http://a.example/stub", "<p>Moved"), (21, "http://a.example/old", "<table><td>Old story")]
+    rows += [(30 + i, f"http://b.example/{i}", page(i // 2)) for i in range(3)] + [(40 + i, f"http://c.example/{i}", page(7)) for i in range(2)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    texts = {r.page_id: r.main_text for r in found.collect()}
+    assert all(texts[i] == f"Story {i} Part {i}" for i in range(12)) and (texts[20], texts[21]) == ("Moved", "Old story")
+    assert [texts[30 + i] for i in range(3)] == ["Story 0 Part 0", "Story 0 Part 0", "Story 1 Part 1"]
+    assert texts[40] == texts[41] == "Home News Story 7 Part 7 All rights reserved"
+
+
 @pytest.mark.parametrize("page, text", [
     ("<article class='post tag-search'>Story</article>", "Story"),
     ("<article class='post comments-open'>Story</article><div class='comments'><article>Nice one, I read it all</article></div>", "Story"),
