@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyjoin.llm.components import components
@@ -49,16 +49,17 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint's 64 bits are held in a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *more: Column) -> DataFrame:
+    """(doc_id, fingerprint) of every row, and ``more`` columns; the fingerprint's 64 bits are held in a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(text, shingle_words) for text in batch["text"].to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(prints.view(np.int64))], [*batch.schema.names[1:], "fingerprint"])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(hashed, f"doc_id {kind}, fingerprint long")
+    rows = docs.select(text_bytes().alias("text"), "doc_id", *more)
+    kinds = "".join(f"`{name}` {kind}, " for name, kind in rows.dtypes[1:])
+    return rows.mapInArrow(hashed, f"{kinds}fingerprint long")
 
 
 def block_masks(distance: int) -> list[int]:
@@ -120,6 +121,16 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return blocks.mapInArrow(within_groups, "a long, b long").distinct()
 
 
+def _groups(prints: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, root, component_id) of every distinct fingerprint; root, one of the group's fingerprints, names it."""
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = settled(components(links(firsts.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint"))
+    lowest = roots.join(firsts, "fingerprint").groupBy("root").agg(F.min("first_id").alias("low_id"))
+    linked = roots.join(lowest, "root").select("fingerprint", "root", "low_id")
+    return firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"),
+                                                             F.coalesce("low_id", "first_id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """One row per document: doc_id, fingerprint (long) and component_id.
 
@@ -131,24 +142,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     repeated results; an empty table gives no rows.
     """
     prints = settled(fingerprints(docs, shingle_words))
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = settled(components(links(firsts.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint"))
-    lowest = roots.join(firsts, "fingerprint").groupBy("root").agg(F.min("first_id").alias("low_id"))
-    linked = roots.join(lowest, "root").select("fingerprint", "low_id")
-    classes = firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("low_id", "first_id").alias("component_id"))
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates, with the columns of ``docs``.
+    """One document of each group of near-duplicates, with the columns of ``docs``.
 
-    Rows that repeat both doc_id and text are kept once.  Documents without a
-    doc_id cannot be told apart by it, so only their repeated texts go.
+    It is the one with the smallest doc_id; documents without a doc_id come
+    last, and a hash of the text settles ties.
     """
-    groups = near_duplicates(docs, shingle_words, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    prints = settled(fingerprints(docs, shingle_words, text_hash.alias("text_hash")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = firsts.join(_groups(prints, distance), "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    found = docs.withColumn("text_hash", text_hash).join(kept, same, "left_semi")
+    return found.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,16 @@ def test_simhash_groups(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_a_group_stays_without_ids_too(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(3000))
+    rows = [(None, text("a")), (None, text("a") + " end"), (7, text("b")), (None, text("b") + " end"), (None, text("b")), (3, text("c")), (3, text("c")), (3, text("d")),
+            (5, text("e")), (5, text("e") + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len({r.fingerprint for r in simhash.near_duplicates(docs, distance=0).collect()}) > 5  # some near copies have their own fingerprint
+    kept = [(r.doc_id, r.text[0]) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=lambda x: x[1]) == [(None, "a"), (7, "b"), (3, "c"), (3, "d"), (5, "e")]
+
+
 def test_links_connect_values_within_the_distance(spark):
     rng = random.Random(1)
     values = {rng.getrandbits(64) for _ in range(50)}
