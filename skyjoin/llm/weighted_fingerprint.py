@@ -20,6 +20,7 @@ SHINGLE_WORDS = 5
 _BLANK = r"[\x20\x09-\x0D]+"
 _GROUP_DOCS = 1024  # mean number of neighbouring documents handled together
 _MOST_PARTITIONS = 20_000
+_RANGE_CHARS = 100
 
 
 def _uniform(bits: Column) -> Column:
@@ -75,19 +76,21 @@ def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
 class Neighbours:
     """Documents in the order of doc_id, in groups of neighbours, so that each can be joined with the next one.
 
-    Groups are equal ranges of ids.  The next document of the last one is the first.
+    Groups have about equally many rows, however the ids lie.  The next
+    document of the last one is the first.
     """
 
     def __init__(self, docs: DataFrame):
-        low, high, count = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-        self.n_groups = max(1, count // _GROUP_DOCS)
-        width = ((high or 0) - (low or 0)) // self.n_groups + 1
-        group = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)).cast("long"), F.lit(-1))
+        self.n_groups = min(max(1, docs.count() // _GROUP_DOCS), _MOST_PARTITIONS)
+        rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        # The driver samples what ranges are cut by, so that is only the start of each text.
+        ranges = rows.repartitionByRange(self.n_groups, F.col("doc_id"), F.substring("text", 1, _RANGE_CHARS))
+        # Stored, as ranges may be cut elsewhere when they are computed again.
+        rows = stored(ranges.withColumn("group", F.spark_partition_id().cast("long")), "neighbours")
         following = F.lead("group").over(Window.partitionBy().orderBy("group"))
         first = F.min("group").over(Window.partitionBy())
-        self.following = docs.select(group.alias("group")).distinct().select("group", F.coalesce(following, first).alias("next_group"))
-        rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), group.alias("group"))
-        rows = rows.repartition(min(self.n_groups, _MOST_PARTITIONS), "group")
+        self.following = rows.select("group").distinct().select("group", F.coalesce(following, first).alias("next_group"))
+        rows = rows.repartition(self.n_groups, "group")
         self.rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("doc_id", "text")))
 
     def with_next(self, rows: DataFrame, column: str, into: str) -> DataFrame:
