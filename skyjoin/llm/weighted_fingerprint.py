@@ -13,14 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyjoin.llm.tables import read_table, stored
+from skyjoin.llm.tables import read_table, settled, stored
 
 SLOTS = 64
 SHINGLE_WORDS = 5
 _BLANK = r"[\x20\x09-\x0D]+"
-_GROUP_DOCS = 1024  # mean number of neighbouring documents handled together
-_MOST_PARTITIONS = 20_000
-_RANGE_CHARS = 100
 
 
 def _uniform(bits: Column) -> Column:
@@ -73,53 +70,58 @@ def likeness(a: Column, b: Column, slots: int = SLOTS) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(slots - 1)), F.lit(0), lambda n, i: n + (cut(a, i) == cut(b, i)).cast("int")) / slots
 
 
-class Neighbours:
-    """Documents in the order of doc_id, in groups of neighbours, so that each can be joined with the next one.
+def followers(rows: DataFrame) -> DataFrame:
+    """``rows`` with n1 and n2, the key of the row after each one in the order of doc_id.
 
-    Groups have about equally many rows, however the ids lie.  The next
-    document of the last one is the first.
+    ``rows`` have doc_id and a key k1 and k2 of their own.  Null ids come first,
+    equal ids by their key, and after the last row comes the first.  Rows are
+    ordered range by range, and the first keys of the ranges are then linked.
     """
+    order = ["doc_id", "k1", "k2"]
+    ranges = settled(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    within = F.lead(F.struct("k1", "k2")).over(Window.partitionBy("range").orderBy(*order))
+    heads = ranges.groupBy("range").agg(F.min(F.struct(*order)).alias("head"))
+    following = F.coalesce(F.lead("head").over(Window.partitionBy().orderBy("range")), F.min("head").over(Window.partitionBy()))
+    heads = heads.select("range", F.struct(following["k1"].alias("k1"), following["k2"].alias("k2")).alias("head"))
+    linked = ranges.withColumn("next", within).join(heads, "range").withColumn("next", F.coalesce("next", "head"))
+    return linked.select(*rows.columns, F.col("next.k1").alias("n1"), F.col("next.k2").alias("n2"))
 
-    def __init__(self, docs: DataFrame):
-        self.n_groups = min(max(1, docs.count() // _GROUP_DOCS), _MOST_PARTITIONS)
-        rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        # The driver samples what ranges are cut by, so that is only the start of each text.
-        ranges = rows.repartitionByRange(self.n_groups, F.col("doc_id"), F.substring("text", 1, _RANGE_CHARS))
-        # Stored, as ranges may be cut elsewhere when they are computed again.
-        rows = stored(ranges.withColumn("group", F.spark_partition_id().cast("long")), "neighbours")
-        following = F.lead("group").over(Window.partitionBy().orderBy("group"))
-        first = F.min("group").over(Window.partitionBy())
-        self.following = rows.select("group").distinct().select("group", F.coalesce(following, first).alias("next_group"))
-        rows = rows.repartition(self.n_groups, "group")
-        self.rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy("doc_id", "text")))
-
-    def with_next(self, rows: DataFrame, column: str, into: str) -> DataFrame:
-        """``rows`` (with group and place) and the value, never null, that ``column`` has in the next row."""
-        within = F.lead(column).over(Window.partitionBy("group").orderBy("place"))
-        heads = rows.where("place = 1").select(F.col("group").alias("next_group"), F.col(column).alias("head"))
-        heads = self.following.join(heads, "next_group").select("group", "head")
-        return rows.withColumn(into, within).join(heads, "group", "left").withColumn(into, F.coalesce(into, "head")).drop("head")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
+
+def compare_with_edits(docs: DataFrame, docs_per_partition: int = 1024) -> DataFrame:
     """Fingerprints of every text and of an edited copy, and how alike they and the next text are.
 
     The edited copy has the last half of its characters replaced by the first
-    ones of the next document in the order of doc_id (ties by text; null ids
-    first).  Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next, one row per row of
-    ``docs``.  Null texts count as empty; equal texts have equal fingerprints.
+    ones of the next document in the order of doc_id (null ids first).  Rows
+    equal in doc_id and text are followed by the next different one.  Returns
+    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_next, one row per row of ``docs``.  Null texts count
+    as empty; equal texts have equal fingerprints.
+
+    Who follows whom is found on thin rows.  Then each text is shuffled once,
+    and of the next text only the characters that are needed.
     """
-    order = Neighbours(docs)
+    key, text = ["k1", "k2"], F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("text")).withColumns({"k1": F.xxhash64("doc_id", "text"), "k2": F.xxhash64("text", "doc_id")})
     half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
-    rows = order.with_next(order.rows, "text", "next_text").withColumn("edited", edited)
-    both = rows.select("group", "place", F.explode(F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
-    drawn = fingerprints(both.select("group", "place", "v.version", "v.text"), "group", "place", "version")
-    prints = drawn.groupBy("group", "place").agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
-                                                 F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
-    about = rows.select("group", "place", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    found = order.with_next(stored(about.join(prints, ["group", "place"]), "fingerprints"), "fingerprint", "next_fingerprint")
+    thin = rows.select("doc_id", *key, half.alias("half")).groupBy("doc_id", *key, "half").agg(F.count("*").cast("int").alias("copies"))
+    order = stored(followers(thin), "followers")
+
+    n_parts = max(1, order.count() // docs_per_partition)
+    texts = rows.select(*key, "text").repartition(n_parts, *key).dropDuplicates(key)
+    asked = order.select(F.col("n1").alias("k1"), F.col("n2").alias("k2"), F.struct("k1", "k2").alias("by"), "half")
+    starts = texts.join(asked.hint("merge"), key).select("by.k1", "by.k2", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"))
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), "start")
+    texts = texts.join(starts.hint("merge"), key).select(*key, "text", edited.alias("edited"))
+
+    versions = F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
+    drawn = fingerprints(texts.select(*key, F.explode(versions).alias("v")).select(*key, "v.version", "v.text"), *key, "version")
+    prints = drawn.groupBy(*key).agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
+                                     F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
+    about = texts.select(*key, F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    found = stored(about.join(prints.hint("merge"), key), "fingerprints")
+
+    after = found.select(F.col("k1").alias("n1"), F.col("k2").alias("n2"), F.col("fingerprint").alias("next_fingerprint"))
+    found = found.join(order.join(after, ["n1", "n2"]), key).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

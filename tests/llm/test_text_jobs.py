@@ -153,14 +153,11 @@ def test_likeness_counts_how_often_a_phrase_is_repeated(spark):
         assert abs(np.mean([found[i][0] - (a & b).total() / (a | b).total() for i, a, b in pairs])) < 0.05
 
 
-def test_neighbour_groups_have_alike_sizes_for_any_ids(spark):
+def test_every_row_is_followed_by_the_next_one(spark):
     ids = F.when(F.col("id") < 4000, F.col("id")).when(F.col("id") == 4000, F.lit(1 << 60))  # one far-off id, then null ids
-    order = weighted_fingerprint.Neighbours(spark.range(8000).select(ids.alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text")))
-    sizes = [r["count"] for r in order.rows.groupBy("group").count().collect()]
-    assert sum(sizes) == 8000 and len(sizes) == 7 and max(sizes) < 2000
-    pairs = [(r.doc_id, r.text, r.next_text) for r in order.with_next(order.rows, "text", "next_text").collect()]
-    pairs.sort(key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
-    assert all(a[2] == b[1] for a, b in zip(pairs, pairs[1:] + pairs[:1]))
+    rows = weighted_fingerprint.followers(spark.range(8000).select(ids.alias("doc_id"), F.xxhash64("id").alias("k1"), F.lit(0).alias("k2"))).collect()
+    order = sorted(rows, key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.k1))
+    assert len(rows) == 8000 and all(a.n1 == b.k1 for a, b in zip(order, order[1:] + order[:1]))
 
 
 def test_quality_learns_what_marks_bad_texts(spark, empty):
