@@ -106,22 +106,26 @@ def compare_with_edits(docs: DataFrame, docs_per_partition: int = 1024) -> DataF
     thin = rows.select("doc_id", *key, half.alias("half")).groupBy("doc_id", *key, "half").agg(F.count("*").cast("int").alias("copies"))
     order = stored(followers(thin), "followers")
 
-    n_parts = max(1, order.count() // docs_per_partition)
-    texts = rows.select(*key, "text").repartition(n_parts, *key).dropDuplicates(key)
-    asked = order.select(F.col("n1").alias("k1"), F.col("n2").alias("k2"), F.struct("k1", "k2").alias("by"), "half")
-    starts = texts.join(asked.hint("merge"), key).select("by.k1", "by.k2", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"))
+    n_parts = max(2, order.count() // docs_per_partition)
+    # One row of each key; unlike an aggregation, this lets Spark reuse the shuffles below.
+    first = F.row_number().over(Window.partitionBy(*key).orderBy("k1")) == 1
+    texts = rows.select(*key, "text").repartition(n_parts, *key).withColumn("first", first).where("first").drop("first")
+    asked = order.select(F.col("n1").alias("k1"), F.col("n2").alias("k2"), F.col("k1").alias("by1"), F.col("k2").alias("by2"), "half")
+    starts = texts.join(asked.hint("merge"), key).select(F.col("by1").alias("k1"), F.col("by2").alias("k2"), F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"))
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), "start")
     texts = texts.join(starts.hint("merge"), key).select(*key, "text", edited.alias("edited"))
 
     versions = F.array(F.struct(F.lit(0).alias("version"), "text"), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
     drawn = fingerprints(texts.select(*key, F.explode(versions).alias("v")).select(*key, "v.version", "v.text"), *key, "version")
-    prints = drawn.groupBy(*key).agg(F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
-                                     F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
+    # As bytes, which take half the space of digits.
+    print_of = lambda version: F.max(F.when(F.col("version") == version, F.unhex("fingerprint")))
+    prints = drawn.groupBy(*key).agg(print_of(0).alias("fingerprint"), print_of(1).alias("edited_fingerprint"))
     about = texts.select(*key, F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
     found = stored(about.join(prints.hint("merge"), key), "fingerprints")
 
     after = found.select(F.col("k1").alias("n1"), F.col("k2").alias("n2"), F.col("fingerprint").alias("next_fingerprint"))
     found = found.join(order.join(after, ["n1", "n2"]), key).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    found = found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint")})
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
