@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "skyjoin.work.dir"
 
@@ -76,6 +76,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows from a reliable checkpoint, so that later jobs do not compute them again."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder below which jobs write their outputs."""
     explicit = spark.conf.get(WORK_DIR_CONF, None)
