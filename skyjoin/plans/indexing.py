@@ -38,11 +38,14 @@ from skyjoin.plans.published import (
     thin_spectra,
 )
 from skyjoin.session import new_run_dir
-from skyjoin.sources.kept import kept_dataset
+from skyjoin.sources.kept import kept_dataset, read_or_none
 from skyjoin.sources.sinks import read_description, write_dataset
 from skyjoin.sources.tables import read_table, table_path
 
 INDEX_FOLDER = "_index"
+# In a refreshed layout: which folder holds each cell.
+CELLS_FOLDER = "_cells"
+CELLS_SCHEMA = "healpix int, folder string"
 DEFAULT_OBJECTS_PER_GROUP = 10_000
 GROUP_COLUMN = "object_group_id"
 GROUP_COLUMN_ALIASES = ("object_id_group",)
@@ -114,10 +117,7 @@ def build_layouts(spark: SparkSession, folder: str, objects_per_group: int = DEF
     """The layout folder of each published survey, written on first use and kept while the raw files stay the same."""
     def layout(survey: str, plan, thin, tables: tuple[str, str]) -> str:
         def write(path: str) -> None:
-            index = index_rows(thin(spark, folder), objects_per_group)
-            counts = validate_index(index, survey).first()
-            if counts["null_rows"] or counts["duplicate_ids"]:
-                raise ValueError(f"index of {survey}: {counts['null_rows']} rows with nulls, {counts['duplicate_ids']} repeated ids")
+            index = checked_index(index_rows(thin(spark, folder), objects_per_group), survey)
             write_layout(spark, plan(spark, folder), index, path,
                          f"Published {survey} laid out by cell and object group.", index_folder)
 
@@ -171,6 +171,14 @@ def validate_index(index: DataFrame, survey: str) -> DataFrame:
         "duplicate_ids", "out_of_range_rows")
 
 
+def checked_index(index: DataFrame, survey: str) -> DataFrame:
+    """The index itself, if its columns are right and every object is in it once."""
+    counts = validate_index(index, survey).first()
+    if counts["null_rows"] or counts["duplicate_ids"]:
+        raise ValueError(f"index of {survey}: {counts['null_rows']} rows with nulls, {counts['duplicate_ids']} repeated ids")
+    return index
+
+
 def list_partitions_of(index: DataFrame) -> DataFrame:
     return index.groupBy("healpix", GROUP_COLUMN).agg(F.count(F.lit(1)).alias("n_objects"))
 
@@ -179,6 +187,17 @@ def partition_key(healpix="healpix", group=GROUP_COLUMN) -> F.Column:
     return F.col(healpix).cast("long") * PARTITION_KEY_BASE + F.col(group).cast("long")
 
 
+def layout_rows(spark: SparkSession, layout: str, schema: T.StructType) -> DataFrame:
+    """All rows of a layout; a refreshed one reads the cells it left alone where they were written."""
+    cells = read_or_none(spark, f"{layout}/{CELLS_FOLDER}", CELLS_SCHEMA)
+    if cells is None:
+        return spark.read.schema(schema).parquet(layout)
+    rows = spark.createDataFrame([], schema)
+    for found in cells.groupBy("folder").agg(F.collect_set("healpix").alias("cells")).collect():
+        rows = rows.unionByName(spark.read.schema(schema).parquet(found["folder"]).where(F.col("healpix").isin(found["cells"])))
+    return rows
+
+
 def read_partitions(spark: SparkSession, layout: str, schema: T.StructType,
                     partitions: DataFrame | None) -> DataFrame:
     """Rows of a layout, restricted to the given (healpix, object_group_id) partitions.
@@ -187,7 +206,7 @@ def read_partitions(spark: SparkSession, layout: str, schema: T.StructType,
     filter on the partition columns, so Spark skips the other folders; it is
     never longer than the list of folders that Spark itself keeps.
     """
-    df = spark.read.schema(schema).parquet(layout)
+    df = layout_rows(spark, layout, schema)
     if partitions is None:
         return df
     wanted = [row["k"] for row in partitions.select(partition_key().alias("k")).distinct().collect()]
