@@ -364,7 +364,7 @@ GROUP BY r.radius_arcsec
 
 # Appended to PUBLISHED_SURVEYS_SQL only; LEFT_SIDE is replaced by spec_pub or img_pub and
 # PREFIX by spec or img.
-PHOT_MATCH_SQL_TEMPLATE = """,
+PHOT_NEAREST_SQL_TEMPLATE = """,
 phot_pub AS (
   SELECT object_id, ra, dec, healpix FROM phot_catalog
   WHERE isfinite(ra) AND dec >= -90 AND dec <= 90),
@@ -379,6 +379,9 @@ nearest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY PREFIX_object_id ORDER BY sep_arcsec, phot_object_id) AS rn
     FROM pairs WHERE sep_arcsec < 1.0) WHERE rn = 1)
+"""
+
+PHOT_MATCH_SQL_TEMPLATE = PHOT_NEAREST_SQL_TEMPLATE + """
 SELECT PREFIX_object_id, PREFIX_ra, PREFIX_dec, PREFIX_healpix, phot_object_id, phot_ra, phot_dec, phot_healpix,
   CASE WHEN abs(PREFIX_ra - phot_ra) > 180 THEN ((PREFIX_ra + phot_ra) / 2 + 180) % 360
        ELSE (PREFIX_ra + phot_ra) / 2 END AS ra,

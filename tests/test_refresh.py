@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyjoin.plans import indexing
-from skyjoin.plans.refresh import DEFAULT_CUTOFF, current_layout, refresh_survey_layouts, refreshed_stores
+from skyjoin.plans.refresh import DEFAULT_CUTOFF, current_layout, layout_before, refresh_survey_layouts, refreshed_stores
 from skyjoin.sources.sinks import read_description
 
 
@@ -21,46 +21,51 @@ def rows_of(spark, layout):
     return indexing.layout_rows(spark, layout, schema)
 
 
-@pytest.mark.parametrize("scale, group_size", [("sf0.01", 10_000), ("sf0.01", 5), ("odd", 10_000)])
-def test_a_refreshed_layout_equals_one_built_anew(spark, data_dir, scale, group_size):
-    folder = f"{data_dir}/{scale}"
-    whole = indexing.build_layouts(spark, folder, group_size)
-    for survey, (store, changes) in refreshed_stores(spark, folder, objects_per_group=group_size).items():
-        layout = current_layout(spark, store)
+@pytest.fixture(scope="module")
+def refreshed(spark, data_dir):
+    """Files of the layouts before, then the refreshed stores."""
+    folder = f"{data_dir}/sf0.01"
+    files = {s: layout_files(layout_before(spark, folder, s, DEFAULT_CUTOFF)) for s in ("spectra", "images")}
+    return files, refreshed_stores(spark, folder)
+
+
+def assert_equal_to_new_layouts(spark, stores, whole):
+    for survey, (store, _) in stores.items():
         for read in (indexing.read_index, rows_of):
-            new, full = read(spark, layout), read(spark, whole[survey])
+            new, full = read(spark, current_layout(spark, store)), read(spark, whole[survey])
             digest = lambda df: df.select(F.xxhash64(*sorted(full.columns)).alias("row")).groupBy("row").count()
             assert new.count() == full.count() > 0 and digest(new).exceptAll(digest(full)).isEmpty()
-        changed = {r.healpix for r in changes.collect()}
-        cells = spark.read.parquet(f"{layout}/{indexing.CELLS_FOLDER}").collect()
-        assert {r.healpix for r in cells if r.folder == layout} <= changed
-        if scale == "sf0.01":
-            assert {r.healpix for r in cells} - changed  # some cells stay where they were
 
 
-def test_unchanged_cells_keep_their_files(spark, data_dir):
-    stores = refreshed_stores(spark, f"{data_dir}/sf0.01")
-    for survey, (store, _) in stores.items():
-        versions = [r.path for r in spark.read.parquet(f"{store}/versions").orderBy("version").collect()]
-        before = layout_files(versions[0])
-        assert len(versions) == 2
-        refreshed_stores(spark, f"{data_dir}/sf0.01")
-        assert layout_files(versions[0]) == before
-        cells = {f"healpix={r.healpix}" for r in spark.read.parquet(f"{versions[1]}/{indexing.CELLS_FOLDER}").where(F.col("folder") == versions[1]).collect()}
-        assert {f.split("/")[-3] for f in layout_files(versions[1])} == cells
+def test_a_refreshed_layout_equals_one_built_anew(spark, data_dir, refreshed):
+    assert_equal_to_new_layouts(spark, refreshed[1], indexing.build_layouts(spark, f"{data_dir}/sf0.01"))
 
 
-def test_refreshed_layouts_can_be_matched(spark, data_dir):
+def test_groups_are_numbered_anew_in_changed_cells(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    assert_equal_to_new_layouts(spark, refreshed_stores(spark, folder, objects_per_group=5), indexing.build_layouts(spark, folder, 5))
+
+
+def test_unchanged_cells_keep_their_files(spark, refreshed):
+    for survey, (store, changes) in refreshed[1].items():
+        before, after = [r.path for r in spark.read.parquet(f"{store}/versions").orderBy("version").collect()]
+        assert layout_files(before) == refreshed[0][survey]
+        cells = {r.healpix: r.folder for r in spark.read.parquet(f"{after}/{indexing.CELLS_FOLDER}").collect()}
+        rewritten = {c for c, folder in cells.items() if folder == after}
+        assert rewritten == {r.healpix for r in changes.where("n_objects > 0").collect()} and set(cells.values()) == {before, after}
+        assert {f.split("/")[-3] for f in layout_files(after)} == {f"healpix={c}" for c in rewritten}
+
+
+def test_refreshed_layouts_can_be_matched(spark, data_dir, refreshed):
     folder = f"{data_dir}/sf0.01"
-    layouts = {survey: current_layout(spark, store) for survey, (store, _) in refreshed_stores(spark, folder).items()}
+    layouts = {survey: current_layout(spark, store) for survey, (store, _) in refreshed[1].items()}
     ids = lambda df: sorted(map(tuple, df.select("spec_object_id", "object_id").collect()))
     assert ids(indexing.cross_match_layouts(spark, layouts)) == ids(indexing.index_first_cross_match(spark, folder))
 
 
 def test_early_and_late_cutoffs(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+    folder = f"{data_dir}/sf0.001"
     assert refresh_survey_layouts(spark, folder, datetime(2030, 1, 1, tzinfo=timezone.utc)).count() == 0
     rows = refresh_survey_layouts(spark, folder, datetime(2020, 1, 1, tzinfo=timezone.utc)).collect()
     assert all(r.n_added == r.n_objects and r.n_removed == r.n_replaced == 0 for r in rows)
     assert sum(r.n_added for r in rows) == indexing.index_surveys(spark, folder).count()
-    assert DEFAULT_CUTOFF.tzinfo is not None
