@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -235,10 +236,10 @@ def test_main_text_without_template_and_side_elements(spark):
     rows = [(i, f"http://h.example/{i}", page(i)) for i in range(12)] + [(90, "http://one.example", page(90)), (91, None, None), (92, "x", "")]
     found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
     texts = {r.page_id: r.main_text for r in found.collect()}
-    # Text that all pages of a host share is template, here both the call and the second part.
-    assert texts[4] == "Story 4 & more" and texts[90] == "Call us now Story 90 & more Second part"
+    # The call is the same on all pages of the host; the second part stands among paragraphs that vary.
+    assert texts[4] == "Story 4 & more Second part" and texts[90] == "Call us now Story 90 & more Second part"
     assert texts[91] == texts[92] == ""
-    assert main_text.main_text("<div>x</div><article><h1>A</h1>b<br>c<script>'</p>'</script></article>", {}) == "A b c"
+    assert main_text.main_text("<div>x</div><article><h1>A</h1>b<br>c<script>'</p>'</script></article>") == "A b c"
 
 
 def test_template_is_what_most_pages_of_a_host_share(spark):
@@ -263,7 +264,39 @@ def test_template_is_what_most_pages_of_a_host_share(spark):
     ("<article><h1>Title</h1><div class=notice>A long story</div></article>", "Title A long story"),
 ])
 def test_names_never_drop_the_article(page, text):
-    assert main_text.main_text(page, {}) == text
+    assert main_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<nav>Home</nav><div class=ad>Buy now</div>", ""),
+    ("<div class='cookie-notice'>We use cookies</div>", ""),
+    ("<article><p>A story<span class='ad'>Buy <span>it</span> now</span> goes on<a class=share>Share</a></article>", "A story goes on"),
+    ("<article><p>One<span class=ad>Buy<p>Two</article>", "One Two"),
+    ("<p>1 < 2 & 3 > 2<p title='a>b'>x", "1 < 2 & 3 > 2 x"),
+])
+def test_side_elements_leave_no_text(page, text):
+    assert main_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["a <bcd ", "<", "<a '>\" ", "<!-- ", "</", "<div>x", "<p>x</div>", "<script>", "<b x=\">\" "])
+def test_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
+def test_unlabelled_menus_go_and_repeated_articles_stay(spark):
+    menu, story = "<div><div>Home</div><div>News</div></div>", lambda n: " ".join(f"word{n}x{i}" for i in range(9))
+    rows = [(i, f"http://a.example/{i}", f"{menu}<div><h1>{story(i)}</h1><p>{story(-i)}</div><div>Imprint</div>") for i in range(400)]
+    # Two of the three pages of a host have the same first lines in their articles.
+    rows += [(500 + i, f"http://b.example/{i}", f"{menu}<article><h1>Same</h1><p>{story(i // 2)}<p>{i}</article>") for i in range(3)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+    clashing = ["host", "template", "reference", "page", "main_text", "tree", "n"]
+    found = main_text.extract_main_text(df.withColumns({c: F.lit(c) for c in clashing}))
+    assert sorted(found.columns) == sorted(["page_id", "url", "html", *clashing])
+    texts = {r.page_id: r.main_text for r in found.where("host = 'host' and template = 'template' and page = 'page'").collect()}
+    assert all(texts[i] == f"{story(i)} {story(-i)}" for i in range(400))
+    assert [texts[500 + i] for i in range(3)] == [f"Same {story(i // 2)} {i}" for i in range(3)]
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
