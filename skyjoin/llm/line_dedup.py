@@ -120,9 +120,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     """
     found = common_lines(docs, min_documents, min_chars, bits)
     first = (F.col("doc_id") == F.col("first_id")) if keep_first else F.lit(False)
-    per_doc = found.groupBy("doc_id").agg(F.collect_set(F.when(~F.coalesce(first, F.lit(False)), F.col("key"))).alias("drop_all"),
-                                          F.collect_set(F.when(first, F.col("key"))).alias("drop_later"))
-    per_doc = per_doc.withColumnRenamed("doc_id", "drop_id").hint("shuffle_hash")
+    per_doc = found.groupBy("doc_id").agg(F.collect_set(F.when(~F.coalesce(first, F.lit(False)), F.col("key"))).alias("__drop_all"),
+                                          F.collect_set(F.when(first, F.col("key"))).alias("__drop_later"))
+    per_doc = per_doc.withColumnRenamed("doc_id", "__drop_id").hint("shuffle_hash")
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def cleaned(text, drop_all, drop_later):
@@ -147,10 +147,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         texts, total, dropped = zip(*out) if out else ((), (), ())
         return pd.DataFrame({"text": [None if t is None else t.decode("utf-8", "replace") for t in texts], "n_lines": total, "n_dropped": dropped})
 
-    joined = docs.drop("n_lines", "n_dropped").join(per_doc, F.col("doc_id").eqNullSafe(F.col("drop_id")), "left")
-    joined = joined.withColumn("cleaned", cleaned(F.col("text").cast("binary"), "drop_all", "drop_later"))
-    kept = [F.col("cleaned.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*kept, "cleaned.n_lines", "cleaned.n_dropped")
+    joined = docs.drop("n_lines", "n_dropped").join(per_doc, F.col("doc_id").eqNullSafe(F.col("__drop_id")), "left")
+    joined = joined.withColumn("__cleaned", cleaned(F.col("text").cast("binary"), "__drop_all", "__drop_later"))
+    kept = [F.col("__cleaned.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*kept, "__cleaned.n_lines", "__cleaned.n_dropped")
 
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from skyjoin.llm.tables import WORD_PATTERN, read_table, settled
+from skyjoin.llm.tables import WORD_PATTERN, read_table, settled, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -53,7 +53,7 @@ def budgets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 
 
 def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-        max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+        max_epochs: int = MAX_EPOCHS, seed: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, size, source_size, target, taken) for each row of ``docs``.
 
     taken is how many tokens of the document the mix holds, repetitions
@@ -61,10 +61,11 @@ def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, share
     tokens.  The taken tokens of a source add up to its target, rounded down.
     The order depends on doc_id, text and seed only, so reruns agree; rows
     equal in both share a place and are cut alike in any order.  Null sources
-    form a source of their own; empty tables give no rows.
+    form a source of their own; empty tables give no rows.  ``carry`` names
+    further columns of ``docs`` that the result keeps.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = settled(docs.select("doc_id", "source", size.alias("size"), F.shiftrightunsigned(key, 1).alias("key")))
+    rows = settled(docs.select(*carry, "doc_id", "source", size.alias("size"), F.shiftrightunsigned(key, 1).alias("key")))
     shares = budgets(rows, weights, share, max_epochs).withColumnRenamed("source", "of")
     # Ranges of the random keys: as many per source as keep each one small.
     count = F.ceil(F.col("n_docs") / _RANGE_ROWS)
@@ -79,7 +80,7 @@ def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, share
     budget = F.floor("target").cast("long")
     place = F.col("offset") + F.col("earlier")
     part = [F.least(F.greatest(budget - F.lit(epoch) * F.col("source_size") - place, F.lit(0)), F.col("size")) for epoch in range(max_epochs)]
-    return rows.select("doc_id", "source", "size", "source_size", "target", sum(part[1:], part[0]).cast("long").alias("taken"))
+    return rows.select(*carry, "doc_id", "source", "size", "source_size", "target", sum(part[1:], part[0]).cast("long").alias("taken"))
 
 
 @F.pandas_udf(StringType())
@@ -97,14 +98,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     The document at a source's cut holds only its first words, so that the
     source has exactly its budget.  Documents without words take no part.
     """
-    size, taken = F.col("mix_size"), F.col("mix_taken")
-    plan = mix(docs, word_count(), **options).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias("mix_taken"))
-    plan = plan.select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), "mix_taken")
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (word_count() == size))
-    epochs = F.explode(F.sequence(F.lit(0), F.ceil(taken / size).cast("int") - 1))
-    rows = rows.withColumn("mix_epoch", epochs).withColumn("mix_words", taken - F.col("mix_epoch") * size)
-    cut = _first_words(F.when(F.col("mix_words") < size, F.col("text")), F.col("mix_words"))
-    return rows.withColumn("text", F.coalesce(cut, "text")).select(*docs.columns)
+    # Written with a number for each row: neither ids nor texts tell rows apart for certain.
+    rows = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")), "mix")
+    sized = rows.select("row", "doc.doc_id", "doc.source", "doc.text")
+    plan = mix(sized, word_count(), carry=("row",), **options).where("taken > 0").select("row", "size", "taken")
+    epochs = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1))
+    rows = rows.join(plan, "row").withColumn("epoch", epochs).withColumn("words", F.col("taken") - F.col("epoch") * F.col("size"))
+    cut = _first_words(F.when(F.col("words") < F.col("size"), F.col("doc.text")), F.col("words"))
+    rows = rows.withColumn("cut", F.coalesce(cut, "doc.text"))
+    return rows.select(*[F.col("cut").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,9 +165,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with their columns.
 
-    Every row is judged by its own text, whatever its doc_id.
+    Every row is judged by its own text, whatever its doc_id; held-out
+    documents take no part in the fit.
     """
-    model = fit_quality(with_statistics(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id"), labels)
+    model = fit_quality(with_statistics(docs.where(~held_out()).join(labels.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id"), labels)
     if model is None:
         return docs
 

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyjoin.operators.components import components
 from skyjoin.llm.tables import read_table, settled, text_bytes
+from skyjoin.operators.components import components
 
 HASH_SEED = 42
 _CHUNK = 1 << 15  # shingles whose bits are counted at once
@@ -156,10 +156,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int =
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
     kept = firsts.join(_groups(prints, distance), "fingerprint").groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    found = docs.withColumn("text_hash", text_hash).join(kept, same, "left_semi")
-    return found.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    kept = kept.select(F.col("doc_id").alias("__kept_id"), F.col("text_hash").alias("__kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__text_hash") == F.col("__kept_hash"))
+    found = docs.withColumn("__text_hash", text_hash).join(kept, same, "left_semi")
+    return found.dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

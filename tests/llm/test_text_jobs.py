@@ -189,6 +189,26 @@ def test_mix_spends_each_budget_exactly(docs, rows, empty):
     assert mixing.mix(empty, mixing.word_count()).count() == 0
 
 
+def test_mix_spends_budgets_exactly_without_ids(spark):
+    rng = random.Random(7)
+    rows = [(i if i % 2 else None, " ".join("ab"[i % 2] * 3 for _ in range(rng.choice([4, 4, 9]))), "xyz"[i % 3], i) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken long")
+    targets = {r.source: int(r.target) for r in mixing.mix(docs, mixing.word_count()).select("source", "target").distinct().collect()}
+    words = Counter()
+    for r in mixing.mixed_documents(docs).collect():
+        words[r.source] += len(WORD.findall(r.text))
+    assert dict(words) == targets
+
+
+def test_columns_named_like_internal_ones_are_kept(spark, docs):
+    names = ["row", "doc", "size", "taken", "epoch", "words", "cut", "text_hash", "kept_id", "kept_hash", "drop_all", "drop_later", "drop_id", "cleaned",
+             "key", "host", "mix_id", "n", "range", "target"]
+    wide = docs.drop("n_lines", "size").withColumns({n: F.lit(n) for n in names})
+    for changed in (mixing.mixed_documents(wide), simhash.keep_one_per_group(wide), line_dedup.drop_common_lines(wide).drop("n_lines", "n_dropped")):
+        assert changed.columns == wide.columns
+        assert changed.select(*names).distinct().collect() == [tuple(names)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
