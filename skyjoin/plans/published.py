@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyjoin.functions.ids import normalize_spectrum_id
 from skyjoin.operators.ingest import (
     SHAPED_IMAGE_COLUMNS,
     SHAPED_SPECTRA_COLUMNS,
     accepted,
     ingest_rejects,
-    latest_images,
+    latest_deliveries,
     latest_rows,
-    latest_spectra,
 )
 from skyjoin.operators.shaping import shaped_image_rows, shaped_spectrum_rows
 from skyjoin.operators.publish import attach_catalog, catalog_entries, publish_rejects, published
@@ -36,7 +36,7 @@ def spectra_latest(spark: SparkSession, folder: str, only_ids: DataFrame | None
     """Latest delivery per spectrum; with ``only_ids`` (column object_id) the raw rows of other
     objects are dropped before any payload is shuffled."""
     if only_ids is None:
-        return latest_spectra(read_table(spark, folder, "spec_raw"))
+        return shaped_spectrum_rows(latest_deliveries(read_table(spark, folder, "spec_raw"), [normalize_spectrum_id("object_id")]))
     rows = shaped_spectrum_rows(read_table(spark, folder, "spec_raw")).join(only_ids, "object_id", "left_semi")
     return latest_rows(rows, ["object_id"])
 
@@ -44,7 +44,7 @@ def spectra_latest(spark: SparkSession, folder: str, only_ids: DataFrame | None
 def images_latest(spark: SparkSession, folder: str, only_ids: DataFrame | None = None) -> DataFrame:
     """Latest delivery per image object; ``only_ids`` (column id_num) restricts it as for spectra."""
     if only_ids is None:
-        return latest_images(read_table(spark, folder, "img_raw"))
+        return shaped_image_rows(latest_deliveries(read_table(spark, folder, "img_raw"), [F.col("object_id")]))
     rows = shaped_image_rows(read_table(spark, folder, "img_raw")).join(only_ids, "id_num", "left_semi")
     return latest_rows(rows, ["id_num"])
 

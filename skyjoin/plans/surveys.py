@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyjoin.functions.ids import image_id_text, normalize_spectrum_id, parse_image_id
 from skyjoin.functions.sky import finite_position, separation_arcsec
@@ -22,12 +23,11 @@ from skyjoin.operators.ingest import (
     SHAPED_SPECTRA_COLUMNS,
     accepted,
     ingest_rejects,
-    latest_rows,
-    latest_spectra,
+    latest_deliveries,
 )
 from skyjoin.operators.rows import side_by_side
 from skyjoin.operators.publish import catalog_entries, publish_rejects, published
-from skyjoin.plans.crossmatch import usable_phot
+from skyjoin.plans.crossmatch import id_filter, usable_phot
 from skyjoin.plans.published import (
     PUBLISHED_IMAGE_COLUMNS,
     PUBLISHED_SPECTRA_COLUMNS,
@@ -42,7 +42,7 @@ from skyjoin.plans.published import (
     thin_images,
     thin_spectra,
 )
-from skyjoin.session import new_run_dir
+from skyjoin.session import checkpointed, new_run_dir
 from skyjoin.sources.configs import config_patterns, matches_any_glob
 from skyjoin.sources.sinks import read_dataset, write_dataset
 from skyjoin.sources.tables import IMAGE_MEASUREMENTS, SPECTRUM_ARRAYS, read_table
@@ -114,8 +114,8 @@ def publish_images_with_coordinates(spark: SparkSession, folder: str) -> DataFra
 
 def union_subsurveys(spark: SparkSession, folder: str) -> DataFrame:
     """Each sub-survey ingested on its own, then concatenated without de-duplication."""
-    latest = latest_spectra(read_table(spark, folder, "spec_raw"), keys=("object_id", "subsurvey"))
-    return accepted(latest, SHAPED_SPECTRA_COLUMNS)
+    latest = latest_deliveries(read_table(spark, folder, "spec_raw"), [normalize_spectrum_id("object_id"), F.col("subsurvey")])
+    return accepted(shaping.shaped_spectrum_rows(latest), SHAPED_SPECTRA_COLUMNS)
 
 
 def scan_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,34 +439,59 @@ def map_rows(spark: SparkSession, folder: str, function: Callable[[pd.DataFrame]
 COMPARE_IGNORED = ("subsurvey", "healpix")
 
 
+def _hashable(value: F.Column, kind: T.DataType) -> list[F.Column]:
+    """What to hash so that different values differ: Spark's hash passes over nulls, so these are told apart here."""
+    if isinstance(kind, T.StructType):
+        return [value.isNull(), *[part for f in kind.fields for part in _hashable(value.getField(f.name), f.dataType)]]
+    if isinstance(kind, T.ArrayType):
+        inner = kind.elementType
+        nested = isinstance(inner, (T.ArrayType, T.StructType))
+        items = F.transform(value, lambda x: F.xxhash64(*_hashable(x, inner))) if nested else value
+        return [items, F.size(value), F.transform(value, lambda x: x.isNull())]
+    return [value, value.isNull()]
+
+
+def row_digests(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """(key, digest) of each row, equal for rows that are equal in ``columns``."""
+    parts = [part for c in columns for part in _hashable(F.col(f"`{c}`"), df.schema[c].dataType)]
+    return df.select(key, F.xxhash64(*parts).alias("digest"))
+
+
 def compare_datasets_of(old: DataFrame, new: DataFrame, key: str = "object_id",
-                        ignore: Sequence[str] = COMPARE_IGNORED) -> DataFrame:
+                        ignore: Sequence[str] = COMPARE_IGNORED, buckets: int = 1 << 12) -> DataFrame:
     """Rows missing from new, extra in new, or changed, with the changed columns in name order.
 
-    Two nulls compare equal, and so do two NaN values.
+    Two nulls compare equal, and so do two NaN values.  Digests of the rows are
+    first summed up by buckets of keys.  Keys and digests are joined only for
+    buckets that differ, and other columns only for rows that do.
     """
     compared = sorted(c for c in old.columns if c != key and c not in ignore and c in new.columns)
-    o = old.select(key, *[F.col(f"`{c}`").alias(f"o__{c}") for c in compared], F.lit(True).alias("o__present"))
-    n = new.select(key, *[F.col(f"`{c}`").alias(f"n__{c}") for c in compared], F.lit(True).alias("n__present"))
-    j = o.join(n, key, "full_outer")
-    changed = F.filter(
-        F.array(*[F.when(~F.col(f"o__{c}").eqNullSafe(F.col(f"n__{c}")), F.lit(c)) for c in compared]),
-        lambda x: x.isNotNull())
-    status = (F.when(F.col("n__present").isNull(), F.lit("missing"))
-              .when(F.col("o__present").isNull(), F.lit("extra"))
-              .when(F.size(changed) > 0, F.lit("changed")))
-    out = j.select(key, status.alias("status"),
-                   F.when(status == "changed", changed).otherwise(F.array().cast("array<string>"))
-                   .alias("changed_columns"))
-    return out.where(F.col("status").isNotNull())
+    digests = {side: row_digests(df, key, compared).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+               for side, df in (("old", old), ("new", new))}
+    sums = None
+    for side, sign in (("old", 1), ("new", -1)):
+        part = digests[side].select("bucket", (F.xxhash64(key, "digest").cast("decimal(20,0)") * sign).alias("sum"), F.lit(sign).alias("n"))
+        sums = part if sums is None else sums.unionByName(part)
+    differ = sums.groupBy("bucket").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n")).where("sum <> 0 or n <> 0")
+    in_differing = F.col("bucket").isin([r["bucket"] for r in differ.select("bucket").collect()])  # at most ``buckets``
+
+    o, n = (digests[side].where(in_differing).select(key, F.col("digest").alias(side)) for side in ("old", "new"))
+    status = F.when(F.col("new").isNull(), "missing").when(F.col("old").isNull(), "extra").when(F.col("old") != F.col("new"), "changed")
+    rows = checkpointed(o.join(n, key, "full_outer").select(key, status.alias("status")).where("status is not null"))
+
+    changed = id_filter(rows.where("status = 'changed'").select(key))
+    o = old.join(changed, key, "left_semi").select(key, *[F.col(f"`{c}`").alias(f"o__{c}") for c in compared])
+    n = new.join(changed, key, "left_semi").select(key, *[F.col(f"`{c}`").alias(f"n__{c}") for c in compared])
+    names = F.filter(F.array(*[F.when(~F.col(f"o__{c}").eqNullSafe(F.col(f"n__{c}")), F.lit(c)) for c in compared]), lambda x: x.isNotNull())
+    named = o.join(n, key).select(key, F.lit("changed").alias("status"), names.alias("changed_columns"))
+    return rows.where("status <> 'changed'").withColumn("changed_columns", F.array().cast("array<string>")).unionByName(named)
 
 
 def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest-delivery shaping against latest-delivery shaping of the spectra."""
-    rows = shaping.shaped_spectrum_rows(read_table(spark, folder, "spec_raw"))
-    new = accepted(latest_rows(rows, ["object_id"]), SHAPED_SPECTRA_COLUMNS)
-    earliest = latest_rows(rows, ["object_id"], latest=False)
-    old = accepted(earliest, SHAPED_SPECTRA_COLUMNS)
+    raw = read_table(spark, folder, "spec_raw")
+    old, new = (accepted(shaping.shaped_spectrum_rows(latest_deliveries(raw, [normalize_spectrum_id("object_id")], latest)), SHAPED_SPECTRA_COLUMNS)
+                for latest in (False, True))
     return compare_datasets_of(old, new)
 
 

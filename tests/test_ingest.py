@@ -3,12 +3,15 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyjoin.operators.ingest import SHAPED_SPECTRA_COLUMNS, accepted, latest_spectra
+from skyjoin.functions.ids import normalize_spectrum_id
+from skyjoin.operators.ingest import SHAPED_SPECTRA_COLUMNS, accepted, latest_deliveries, latest_rows, latest_spectra
 from skyjoin.operators.publish import attach_catalog, catalog_entries, published
 from skyjoin.operators.ranking import rank_within
-from skyjoin.plans.surveys import compare_datasets_of, select_exact
-from skyjoin.sources.tables import SPEC_CATALOG_SCHEMA, SPEC_RAW_SCHEMA
+from skyjoin.plans.published import shaped_spectra
+from skyjoin.plans.surveys import compare_datasets_of, row_digests, select_exact
+from skyjoin.sources.tables import SPEC_CATALOG_SCHEMA, SPEC_RAW_SCHEMA, read_table
 
 T0 = datetime.datetime(2026, 3, 1)
 
@@ -99,3 +102,30 @@ def test_rank_within_equals_window_rank_with_a_hot_group(spark):
         for k, oid in enumerate(sorted(o for c, o in rows if c == cell)):
             expected[(cell, oid)] = k
     assert got == expected
+
+
+@pytest.mark.parametrize("latest", [True, False])
+@pytest.mark.parametrize("max_broadcast", [500_000, 0])
+def test_deliveries_picked_on_thin_columns_equal_a_window(spark, data_dir, latest, max_broadcast):
+    for name, key in (("spec_raw", normalize_spectrum_id("object_id")), ("img_raw", F.col("object_id"))):
+        raw = read_table(spark, f"{data_dir}/odd", name)
+        found = latest_deliveries(raw, [key], latest, max_broadcast)
+        plain = latest_rows(raw.withColumn("key", key), ["key"], latest=latest).drop("key")
+        digest = lambda df: df.select(F.xxhash64(*df.columns).alias("row"))
+        assert found.count() == plain.count() > 0 and digest(found).exceptAll(digest(plain)).isEmpty()
+
+
+def test_latest_deliveries_shuffle_no_payload(spark, data_dir):
+    plan = shaped_spectra(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_digests_tell_nulls_in_arrays_apart(spark):
+    schema = "object_id string, v array<array<int>>, s struct<a: array<double>, b: string>, healpix int"
+    values = [[[1, None]], [[None, 1]], [[1]], [[1], []], [[], [1]], [None, [1]], [[1], None], None, []]
+    rows = [(str(i), v, (None, "x"), 1) for i, v in enumerate(values)] + [("9", None, ([float("nan"), 0.0], None), 1), ("10", None, None, 1)]
+    old = spark.createDataFrame(rows, schema)
+    assert row_digests(old, "object_id", ["v", "s"]).select("digest").distinct().count() == len(rows)
+    assert compare_datasets_of(old, old.repartition(3).withColumn("healpix", F.lit(2))).count() == 0
+    new = spark.createDataFrame([(r[0], values[0], *r[2:]) for r in rows], schema)
+    assert {r.object_id: r.changed_columns for r in compare_datasets_of(old, new).collect()} == {str(i): ["v"] for i in range(1, 11)}
