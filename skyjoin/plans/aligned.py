@@ -50,8 +50,14 @@ def nearest_per_survey(tables: Mapping[str, DataFrame], primary: str, others, to
 
 
 def multi_survey_match(spark: SparkSession, folder: str, primary: str = PRIMARY, others=OTHERS,
-                       tolerance: float = DEFAULT_RADIUS) -> DataFrame:
-    """Aligned records: one struct column per survey, for primary objects matched by every other survey."""
+                       tolerance: float = DEFAULT_RADIUS, keep=None) -> DataFrame:
+    """Aligned records: one struct column per survey, for primary objects matched by every other survey.
+
+    With ``keep``, only these surveys' records are read and returned.
+    """
+    keep = keep or (primary, *others)
+    if unknown := set(keep) - {primary, *others}:
+        raise ValueError(f"unknown surveys {sorted(unknown)}")
     ensure_checkpoint_dir(spark)
     matches = nearest_per_survey(_catalogs(spark, folder), primary, others, tolerance)
     ids = None
@@ -64,14 +70,12 @@ def multi_survey_match(spark: SparkSession, folder: str, primary: str = PRIMARY,
                   "images": lambda col: published_images(spark, folder, only_ids=id_filter(
                       ids.select(F.col(col).cast("long").alias("id_num")))),
                   "phot": lambda col: _phot(spark, folder)}
-    tables = {s: restricted[s]("__primary_id" if s == primary else f"__{s}_id") for s in (primary, *others)}
-    prim = tables[primary]
-    out = ids.join(prim.select(F.col("object_id").alias("__primary_id"),
-                               F.struct(*prim.columns).alias(primary)), "__primary_id")
-    for s in others:
-        t = tables[s]
-        out = out.join(t.select(F.col("object_id").alias(f"__{s}_id"), F.struct(*t.columns).alias(s)), f"__{s}_id")
-    return out.select(primary, *others)
+    out = ids
+    for s in keep:
+        column = "__primary_id" if s == primary else f"__{s}_id"
+        table = restricted[s](column)
+        out = out.join(table.select(F.col("object_id").alias(column), F.struct(*table.columns).alias(s)), column)
+    return out.select(*keep)
 
 
 def multi_survey_cross_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +104,8 @@ def filter_surveys(aligned: DataFrame, predicate: Column) -> DataFrame:
 
 
 def aligned_select(spark: SparkSession, folder: str, survey: str = "images") -> DataFrame:
-    """The image records of the aligned spectra-images-phot result."""
-    return select_survey(multi_survey_cross_match(spark, folder), survey)
+    """One survey's records of the aligned spectra-images-phot result; no other survey's payload is read."""
+    return select_survey(multi_survey_match(spark, folder, keep=(survey,)), survey)
 
 
 def add_colour_fields(record: Column, survey: str) -> Column:

@@ -283,14 +283,14 @@ def validate_indexes(spark: SparkSession, folder: str) -> DataFrame:
         validate_index(read_index(spark, layouts["images"]), "images"))
 
 
-def _lazy_indexes(spark: SparkSession, folder: str, objects_per_group: int = DEFAULT_OBJECTS_PER_GROUP):
-    return (index_rows(thin_spectra(spark, folder), objects_per_group),
-            index_rows(thin_images(spark, folder), objects_per_group))
+def _stored_indexes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    layouts = build_layouts(spark, folder)
+    return read_index(spark, layouts["spectra"]), read_index(spark, layouts["images"])
 
 
 def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (cell, group) partitions of each survey index with their object counts."""
-    spec, img = _lazy_indexes(spark, folder)
+    spec, img = _stored_indexes(spark, folder)
     return list_partitions_of(spec).select(F.lit("spectra").alias("survey"), "*").unionByName(
         list_partitions_of(img).select(F.lit("images").alias("survey"), "*"))
 
@@ -298,7 +298,7 @@ def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def matched_partitions(spark: SparkSession, folder: str, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Per survey, the (cell, group) partitions holding objects of the final spectra-image matches."""
     from skyjoin.plans.crossmatch import matched_catalog_spectra_images
-    spec, img = _lazy_indexes(spark, folder)
+    spec, img = _stored_indexes(spark, folder)
     return matched_partitions_of(matched_catalog_spectra_images(spark, folder, radius), spec, img)
 
 
@@ -417,7 +417,7 @@ def wide_border_aware_matcher(radius: float = 1.5) -> Matcher:
 
 def custom_matcher(spark: SparkSession, folder: str, matcher: Matcher | None = None) -> DataFrame:
     """Partitions chosen by a user's matching rule over the two indexes (default: a wide, border-aware rule)."""
-    spec, img = _lazy_indexes(spark, folder)
+    spec, img = _stored_indexes(spark, folder)
     pairs = (matcher or wide_border_aware_matcher())(spec, img)
     return matched_partitions_of(pairs, spec, img)
 

@@ -61,3 +61,8 @@ def test_payloads_are_cut_to_matched_ids_before_the_window(spark, data_dir):
     # The plan text lists parents before children: the window sits above the semi-join.
     assert semi != -1 and window != -1 and window < semi
     assert "BroadcastHashJoin" in plan
+
+
+def test_selecting_one_aligned_survey_reads_no_other_payload(spark, data_dir):
+    plan = plan_text(aligned.aligned_select(spark, f"{data_dir}/sf0.01"))
+    assert "image_array" in plan and "spectrum_flux" not in plan
