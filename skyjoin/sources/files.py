@@ -7,8 +7,7 @@ task opens its files and emits their rows in the raw table layout, so files
 are read in parallel and no file passes through the driver.
 
 Openers map a path to ``{column: per-object values}``.  HDF5 needs ``h5py``
-on the executors and is imported only when used; NumPy ``.npz`` archives
-(per-object arrays stored as object arrays) serve tests and small tools.
+on the executors and is imported only when used.
 """
 
 from __future__ import annotations
@@ -37,12 +36,6 @@ def open_hdf5(path: str) -> dict:
         return {name: f[name][()] for name in f.keys()}
 
 
-def open_npz(path: str) -> dict:
-    """Columns of a NumPy .npz delivery; object arrays hold per-object arrays."""
-    with np.load(path.removeprefix("file:"), allow_pickle=True) as f:
-        return {name: f[name] for name in f.files}
-
-
 def _to_value(v):
     if isinstance(v, np.ndarray):
         return [_to_value(x) for x in v] if v.dtype == object or v.ndim > 1 else v.tolist()

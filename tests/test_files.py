@@ -9,7 +9,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyjoin.sources.files import open_npz, read_deliveries
+from skyjoin.sources.files import read_deliveries
 from skyjoin.sources.tables import SPEC_RAW_SCHEMA, read_table
 
 COMPARED = ["object_id", "subsurvey", "healpix", "source_file", "spectrum_flux", "spectrum_mask",
@@ -37,6 +37,10 @@ def _write_npz(rows, root):
 
 
 def test_npz_deliveries_round_trip(spark, data_dir):
+    def open_npz(path):
+        with np.load(path.removeprefix("file:"), allow_pickle=True) as f:  # the test wrote these files itself
+            return {name: f[name] for name in f.files}
+
     raw = read_table(spark, f"{data_dir}/odd", "spec_raw").orderBy("source_file", "object_id").limit(60)
     rows = [r.asDict() for r in raw.collect()]
     root = tempfile.mkdtemp(prefix="deliveries-")
