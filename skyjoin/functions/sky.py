@@ -59,6 +59,24 @@ def separation_arcsec(ra1, dec1, ra2, dec2) -> Column:
     return F.degrees(2 * F.asin(F.sqrt(F.least(F.lit(1.0), h)))) * ARCSEC_PER_DEGREE
 
 
+def around_circle(ra, dec, center_ra: float, center_dec: float, radius_arcsec: float) -> Column:
+    """True for every position in a circle of sky, and for some near it.
+
+    These are plain bounds on ra and dec, which Parquet readers use to skip
+    data; :func:`separation_arcsec` then decides.
+    """
+    ra, dec, radius = _col(ra), _col(dec), radius_arcsec / ARCSEC_PER_DEGREE * (1 + 1e-9) + 1e-9
+    low, high = center_dec - radius, center_dec + radius
+    near = (dec >= low) & (dec <= high)
+    if low <= -90 or high >= 90:  # every ra is met near a pole
+        return near
+    reach = math.degrees(math.asin(math.sin(math.radians(radius)) / math.cos(math.radians(center_dec)))) * (1 + 1e-9) + 1e-9
+    start, end = center_ra % 360 - reach, center_ra % 360 + reach
+    if start < 0 or end >= 360:
+        return near & ((ra >= start % 360) | (ra <= end % 360))
+    return near & (ra >= start) & (ra <= end)
+
+
 def mean_ra(ra1, ra2, wrap: bool = True) -> Column:
     """Mean of two right ascensions; across RA = 0 it is the mean of the short arc."""
     ra1, ra2 = _col(ra1), _col(ra2)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyjoin.functions.sky import separation_arcsec, usable_position
+from skyjoin.functions.sky import separation_arcsec, usable_position, with_healpix
 from skyjoin.operators.match import nearest, radius_pairs
 from skyjoin.operators.ranking import rank_within
 from skyjoin.operators.rows import side_by_side
@@ -57,6 +57,8 @@ INDEX_SCHEMA = T.StructType([T.StructField(c, INDEX_TYPES[c]) for c in INDEX_COL
 PARTITION_KEY_BASE = 1 << 16
 # Positions in an index are single precision: two of them can be this far (arcsec) from the true separation.
 INDEX_ROUNDING = 0.3
+# Rows of a file are in the order of cells this fine (about 50 arcsec), so that neighbours are stored together.
+ROW_ORDER_NSIDE = 4096
 # The default rule of a pruned read; None instead means no rule, so every partition is read.
 POSITIONS = "positions"
 MAX_CELL = 12 * 16 * 16 - 1
@@ -99,6 +101,16 @@ def with_groups(spark: SparkSession, rows: DataFrame, index: DataFrame) -> DataF
             .withColumn(GROUP_COLUMN, placed.cast("smallint")).drop("__starts"))
 
 
+def write_cells(rows: DataFrame, path: str, description: str) -> None:
+    """Write rows under their cell and group, ordered along the sky within each file.
+
+    Parquet keeps the range of ra and dec of every stretch of rows, so a
+    search of a small area skips most of the payload of a cell.
+    """
+    write_dataset(with_healpix(rows, nside=ROW_ORDER_NSIDE, out="__along_sky"), path, partition_by=("healpix", GROUP_COLUMN),
+                  order_by=("__along_sky",), description=description)
+
+
 def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, path: str,
                  description: str, index_folder: str = INDEX_FOLDER) -> str:
     """Write the published rows under their cell and group, then the index folder.
@@ -106,8 +118,7 @@ def write_layout(spark: SparkSession, published: DataFrame, index: DataFrame, pa
     The payload is written once.  The index is written last, so a reader
     never finds an index that points at data not yet written.
     """
-    rows = with_groups(spark, published, index)
-    write_dataset(rows, path, partition_by=("healpix", GROUP_COLUMN), description=description)
+    write_cells(with_groups(spark, published, index), path, description)
     index.write.parquet(f"{path}/{index_folder}")
     return path
 

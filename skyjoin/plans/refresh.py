@@ -30,16 +30,20 @@ from skyjoin.plans.indexing import (
     layout_schema,
     read_index,
     with_groups,
+    write_cells,
     write_layout,
 )
 from skyjoin.plans.published import images_with_catalog, spectra_with_catalog
 from skyjoin.session import checkpointed, new_run_dir
 from skyjoin.sources.kept import kept_dataset, read_or_none
-from skyjoin.sources.sinks import read_description, write_dataset
+from skyjoin.sources.sinks import read_description
 from skyjoin.sources.tables import read_table, table_path
 
 DEFAULT_CUTOFF = datetime(2026, 8, 1, tzinfo=timezone.utc)
 VERSIONS_SCHEMA = "version long, path string"
+# In a refreshed layout: the objects that the refresh added, removed or replaced.
+CHANGES_FOLDER = "_changes"
+CHANGES_SCHEMA = "object_id string, healpix long, change string"
 
 # Per survey: raw table, catalog, latest deliveries, catalog join, shaped columns, id as text.
 SURVEYS = {
@@ -65,6 +69,14 @@ def switch_layout(spark: SparkSession, store: str, path: str) -> None:
     note.coalesce(1).write.mode("append").parquet(f"{store}/versions")
 
 
+def write_cell_folders(spark: SparkSession, old: str, new: str, cells: DataFrame, changed_cells: list[int]) -> None:
+    """Note in the version ``new`` where each of ``cells`` (healpix) lies: there if it changed, else where ``old`` has it."""
+    folders = read_or_none(spark, f"{old}/{CELLS_FOLDER}", CELLS_SCHEMA)
+    cells = cells.withColumn("folder", F.lit(old)) if folders is None else cells.join(folders, "healpix", "left")
+    cells = cells.withColumn("folder", F.when(F.col("healpix").isin(changed_cells), F.lit(new)).otherwise(F.col("folder")))
+    cells.coalesce(1).write.parquet(f"{new}/{CELLS_FOLDER}")
+
+
 def published_deliveries(spark: SparkSession, folder: str, survey: str, raw: DataFrame) -> DataFrame:
     """Published rows that the raw rows ``raw`` give by themselves, with the file each comes from."""
     _, _, latest, with_catalog, columns, _ = SURVEYS[survey]
@@ -114,14 +126,11 @@ def refresh_layout(spark: SparkSession, store: str, survey: str, fresh: DataFram
         stored = layout_schema(read_description(spark, old)["schema"])
         kept = layout_rows(spark, old, stored).where(in_changed).join(gone_ids, "object_id", "left_anti").drop(GROUP_COLUMN)
         rows = kept.withColumn("healpix", F.col("healpix").cast("long")).unionByName(come.drop("source_file"))
-        write_dataset(with_groups(spark, rows, changed_index), path, partition_by=("healpix", GROUP_COLUMN),
-                      description=f"Cells of the published {survey} layout that a delivery changed; {CELLS_FOLDER} names the folders of all.")
+        write_cells(with_groups(spark, rows, changed_index), path,
+                    f"Cells of the published {survey} layout that a delivery changed; {CELLS_FOLDER} names the folders of all.")
         index.write.parquet(f"{path}/{INDEX_FOLDER}")
-        folders = read_or_none(spark, f"{old}/{CELLS_FOLDER}", CELLS_SCHEMA)
-        cells = index.select("healpix").distinct()
-        cells = cells.withColumn("folder", F.lit(old)) if folders is None else cells.join(folders, "healpix", "left")
-        cells = cells.withColumn("folder", F.when(in_changed, F.lit(path)).otherwise(F.col("folder")))
-        cells.coalesce(1).write.parquet(f"{path}/{CELLS_FOLDER}")
+        changes.write.parquet(f"{path}/{CHANGES_FOLDER}")
+        write_cell_folders(spark, old, path, index.select("healpix").distinct(), changed_cells)
         switch_layout(spark, store, path)
 
     objects = changed_index.groupBy(F.col("healpix").cast("long").alias("healpix")).agg(F.count("*").alias("n_objects"))

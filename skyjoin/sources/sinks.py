@@ -17,20 +17,24 @@ from pyspark.sql import types as T
 META_FOLDER = "_meta"
 
 
-def write_dataset(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
+def write_dataset(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), order_by: Sequence[str] = (),
                   description: str | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet under ``path`` and its schema and description under ``path/_meta``.
 
+    The columns ``order_by`` order the rows within each file and are not written.
+
     Folders whose names start with an underscore are skipped when the
     dataset root is read, so the description never shows up as data.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    if order_by:
+        writer_df = writer_df.sortWithinPartitions(*partition_by, *order_by).drop(*order_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if description is not None:
-        write_description(df.sparkSession, path, df.schema, description, partition_by)
+        write_description(df.sparkSession, path, writer_df.schema, description, partition_by)
     return path
 
 

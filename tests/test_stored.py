@@ -1,5 +1,9 @@
 """Jobs on stored surveys: the same rows as without storing them, read from no more than is needed."""
 
+import math
+import random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +69,46 @@ def test_only_partitions_with_matched_images_are_read(spark, data_dir):
     assert wanted in found._jdf.queryExecution().optimizedPlan().toString()
     scans = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line and "image#" in line]
     assert scans and all("PartitionFilters: [" in line and "PartitionFilters: []" not in line for line in scans)
+
+
+@pytest.mark.parametrize("ra, dec, radius", [(0.01, 0.0, 300.0), (359.99, 60.0, 300.0), (10.0, 89.95, 600.0), (200.0, -30.0, 50.0)])
+def test_circles_hold_every_near_position(spark, ra, dec, radius):
+    rng = random.Random(5)
+    spread = 2 * radius / 3600
+    rows = [(i, (ra + rng.uniform(-1, 1) * spread / max(math.cos(math.radians(dec)), 1e-3)) % 360, min(90.0, dec + rng.uniform(-1, 1) * spread)) for i in range(3000)]
+    near = spark.createDataFrame(rows, "id int, ra double, dec double").withColumn("sep", stored.separation_arcsec("ra", "dec", F.lit(ra), F.lit(dec)))
+    inside, bounds = F.col("sep") < radius, stored.around_circle("ra", "dec", ra, dec, radius)
+    assert near.where(inside).count() == near.where(inside & bounds).count() > 0
+    assert near.where(bounds).count() < 3000
+
+
+def test_a_circle_reads_few_of_the_rows_of_a_crowded_cell(spark, data_dir, tmp_path):
+    rng = random.Random(6)
+    objects = spark.createDataFrame([(str(i), 45.0 + rng.uniform(-1, 1), rng.uniform(1.5, 3.0), 0.5) for i in range(20_000)],
+                                    "object_id string, ra double, dec double, value double")
+    objects = objects.withColumn("healpix", F.lit(1100).cast("long"))
+    layout = indexing.write_layout(spark, objects, indexing.checked_index(indexing.index_rows(objects, 50_000), "made up"), str(tmp_path / "layout"), "made up")
+    found = stored.rows_in_circle(spark, layout, 45.1, 2.2, 60.0)
+    exact = objects.where(stored.separation_arcsec("ra", "dec", F.lit(45.1), F.lit(2.2)) < 60)
+    assert found.drop("sep_arcsec").exceptAll(exact.select(found.columns[:-1])).isEmpty() and found.count() == exact.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "GreaterThanOrEqual(dec" in plan
+    stretches = met = 0
+    for file in (tmp_path / "layout" / "healpix=1100").rglob("*.parquet"):
+        rows = pq.ParquetFile(file).read(columns=["ra", "dec"]).to_pandas()
+        for start in range(0, len(rows), 200):
+            part, stretches = rows[start:start + 200], stretches + 1
+            met += part.ra.min() < 45.12 and part.ra.max() > 45.08 and part.dec.min() < 2.22 and part.dec.max() > 2.18
+    assert stretches >= 100 and met <= stretches / 10
+
+
+def test_a_region_is_written_with_all_columns(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    target = published_images(spark, folder).first()
+    region = stored.extract_sky_region(spark, folder, target.ra, target.dec, 600.0)
+    row = region.where((F.col("survey") == "images") & (F.col("object_id") == target.object_id)).first()
+    assert row.image == target.image and row.spectrum is None and row.ra == target.ra and row.sep_arcsec == 0
+    written = {f.rpartition("/")[0] for f in region.inputFiles()}
+    full = spark.read.parquet(next(f for f in written if f.endswith("/images")))
+    assert set(full.columns) == {*published_images(spark, folder).columns, "sep_arcsec"}
+    assert stored.extract_sky_region(spark, folder, 1.0, -89.0, 1.0).count() == 0
