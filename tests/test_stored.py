@@ -84,9 +84,8 @@ def test_circles_hold_every_near_position(spark, ra, dec, radius):
 
 def test_a_circle_reads_few_of_the_rows_of_a_crowded_cell(spark, data_dir, tmp_path):
     rng = random.Random(6)
-    objects = spark.createDataFrame([(str(i), 45.0 + rng.uniform(-1, 1), rng.uniform(1.5, 3.0), 0.5) for i in range(20_000)],
-                                    "object_id string, ra double, dec double, value double")
-    objects = objects.withColumn("healpix", F.lit(1100).cast("long"))
+    objects = spark.createDataFrame([(str(i), 45.0 + rng.uniform(-1, 1), rng.uniform(1.5, 3.0), 1100) for i in range(20_000)],
+                                    "object_id string, ra double, dec double, healpix long")
     layout = indexing.write_layout(spark, objects, indexing.checked_index(indexing.index_rows(objects, 50_000), "made up"), str(tmp_path / "layout"), "made up")
     found = stored.rows_in_circle(spark, layout, 45.1, 2.2, 60.0)
     exact = objects.where(stored.separation_arcsec("ra", "dec", F.lit(45.1), F.lit(2.2)) < 60)
