@@ -56,8 +56,8 @@ def composite_spectra(spark: SparkSession, folder: str, bin_width: int = DEFAULT
 COMPOSITE_SPECTRA_SQL = """,
 kept AS (
   SELECT object_id, subsurvey, CAST(CAST(Z AS FLOAT) AS DOUBLE) AS z, spectrum_flux, spectrum_ivar, spectrum_lambda, spectrum_mask
-  FROM (SELECT trim(object_id, 'b'' \\n') AS object_id, * EXCLUDE (object_id),
-          row_number() OVER (PARTITION BY trim(object_id, 'b'' \\n') ORDER BY arrived_at DESC, source_file DESC) AS rn FROM spec_raw)
+  FROM (SELECT trim(object_id, 'b''') AS object_id, * EXCLUDE (object_id),
+          row_number() OVER (PARTITION BY trim(object_id, 'b''') ORDER BY arrived_at DESC, source_file DESC) AS rn FROM spec_raw)
   WHERE rn = 1 AND ZWARNING = 0 AND len(spectrum_mask) = len(spectrum_flux) AND len(spectrum_ivar) = len(spectrum_flux)
     AND len(spectrum_lambda) = len(spectrum_flux) AND len(spectrum_lsf_sigma) = len(spectrum_flux)),
 samples AS (
