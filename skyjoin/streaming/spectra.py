@@ -32,7 +32,7 @@ from skyjoin.plans.published import published_images
 from skyjoin.session import new_run_dir
 from skyjoin.sources.kept import written_once
 from skyjoin.sources.sinks import write_dataset
-from skyjoin.sources.tables import SPEC_RAW_SCHEMA, read_table
+from skyjoin.sources.tables import SPEC_RAW_SCHEMA, read_table, table_path
 from skyjoin.streaming.state import append_rows, current_rows
 
 # Why a spectrum has no merged row although its delivery is sound and published.
@@ -156,15 +156,23 @@ def result_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # Jobs over a table folder
 # ---------------------------------------------------------------------------
 
+def table_files(folder: str, name: str) -> str:
+    """Pattern that streams a table of the folder, whether it is one file or a folder of files.
+
+    A file stream takes a single file only by a pattern.
+    """
+    return table_path(folder, f"{{{name}}}")
+
+
 def stream_ingest_spectra(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the spectra file of a table folder into a shaped table; returns the table when done."""
+    """Stream the raw spectra of a table folder into a shaped table; returns the table when done."""
     paths = StreamPaths(new_run_dir(spark, "stream_ingest_spectra"))
-    stream_ingest(spark, folder, paths, file_glob="spec_raw.parquet").awaitTermination()
+    stream_ingest(spark, table_files(folder, "spec_raw"), paths).awaitTermination()
     return shaped_table(spark, paths)
 
 
 def stream_cross_match_spectra(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the spectra file of a table folder through the cross-match; returns the result when done."""
+    """Stream the raw spectra of a table folder through the cross-match; returns the result when done."""
     paths = StreamPaths(new_run_dir(spark, "stream_cross_match_spectra"))
-    stream_cross_match(spark, folder, folder, paths, file_glob="spec_raw.parquet").awaitTermination()
+    stream_cross_match(spark, table_files(folder, "spec_raw"), folder, paths).awaitTermination()
     return result_table(spark, paths)

@@ -16,7 +16,9 @@ from skyjoin.streaming.spectra import (
     result_table,
     shaped_table,
     stream_cross_match,
+    stream_cross_match_spectra,
     stream_ingest,
+    stream_ingest_spectra,
 )
 from skyjoin.streaming.state import append_rows, compact
 
@@ -89,6 +91,15 @@ def test_stop_after_a_write_loses_and_doubles_nothing(spark, data_dir, monkeypat
     assert found and found == _digest(batch_job(spark, folder))
 
 
+@pytest.mark.parametrize("job, batch_job", [(stream_ingest_spectra, surveys.ingest_spectra_files),
+                                            (stream_cross_match_spectra, crossmatch.cross_match_spectra_images)])
+def test_tables_stored_as_folders_of_files_are_streamed_whole(spark, data_dir, tmp_path, job, batch_job):
+    for name in ("spec_raw", "spec_catalog", "img_raw", "img_catalog"):
+        read_table(spark, f"{data_dir}/sf0.001", name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = _digest(job(spark, str(tmp_path)))
+    assert found and found == _digest(batch_job(spark, f"{data_dir}/sf0.001"))
+
+
 def test_half_written_dataset_is_not_accepted(spark, tmp_path):
     def stopped(path):
         spark.range(5).write.parquet(path)
