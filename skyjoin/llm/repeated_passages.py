@@ -35,6 +35,7 @@ _BUCKET_BYTES = 8 << 20  # text for which there is one bucket of anchors
 _BLOCK = 1 << 20  # bytes whose windows are looked at together
 _INDEXED = 1 << 17  # characters indexed together
 _SPREAD_CHUNKS = 256  # an anchor in more chunks than this is gathered by whole windows
+_KEY_BITS = np.uint64(41)  # of an anchor's hash, the last one a mark; anchors that agree by chance only cost time
 _PLACE_BITS = np.uint64(21)
 _PLACE = np.uint64((1 << 21) - 1)
 _LAST = np.iinfo(np.int64).max  # stands for a missing doc_id: such documents come last
@@ -50,6 +51,11 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+def _key(hashes: np.ndarray) -> np.ndarray:
+    """Short keys, evenly spread although anchors have small hashes."""
+    return (hashes * _ODD[0]) >> (np.uint64(64) - _KEY_BITS)
+
+
 def _blocks(texts: list[bytes], overlap: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Pieces (text number, offset, bytes) in blocks; longer texts are cut with an overlap."""
     block, size = [], 0
@@ -101,14 +107,14 @@ class Windows:
         whole = cuts + size <= ends[piece]
         self.first, self.count = cuts[whole], np.diff(np.append(cuts, len(least)))[whole]
         self.piece = piece[whole]
-        self.key = self.hashes[(least[self.first] & _PLACE).astype(np.int64)]
+        self.key = _key(self.hashes[(least[self.first] & _PLACE).astype(np.int64)])
 
     def window_keys(self, first: np.ndarray) -> np.ndarray:
         """A hash of the whole content of single windows."""
         last, found = self.size - _ANCHOR, self.hashes[first]
         for at in [*range(_ANCHOR, last, _ANCHOR), last]:
             found = _mixed(found, self.hashes[first + at])
-        return found
+        return _key(found)
 
     def bytes_of(self, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self.data[_ranges(first, lengths)]
@@ -281,12 +287,38 @@ def _unpacked(packed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), kind)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed differences, all first bytes, then all second ones and so on."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8))
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpacked(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _table(packed: bytes, columns: int) -> np.ndarray:
     return _unpacked(packed, np.int64).reshape(columns, -1).T
 
 
+def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each chunk compressed together, as they are moved and stored between tasks."""
+    for batch in batches:
+        chunks, rows = [], []
+        for chunk, at in _grouped(batch["chunk"].to_numpy()):
+            own, out = batch.select(["doc_id", "text"]).take(pa.array(at)), pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(own)
+            chunks.append(chunk)
+            rows.append(out.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(rows, pa.binary())], ["chunk", "rows"])
+
+
 def _in_order(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
     """Texts and ids of a chunk in an order that does not depend on how rows arrive."""
+    if not len(table):
+        return [], np.empty(0, np.int64)
+    table = pa.concat_tables([pa.ipc.open_stream(rows).read_all() for rows in table["rows"].to_pylist()])
     ids = table["doc_id"].fill_null(_LAST).to_pylist()
     rows = sorted(zip(ids, table["text"].to_pylist()))
     return [text for _, text in rows], np.array([i for i, _ in rows], np.int64)
@@ -310,24 +342,26 @@ class _Steps:
             return pa.table({"part": [], "chunk": [], "keys": []}, pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary())]))
         alone = np.minimum.reduceat(owner, begins) == np.maximum.reduceat(owner, begins)
         key = key[begins] ^ alone.astype(np.uint64)
-        parts = [(part, key[at].tobytes()) for part, at in _grouped((key >> np.uint64(8)) % np.uint64(self.buckets))]
+        # Parts are ranges of keys, so that the keys in each lie close together.
+        parts = [(part, _packed_keys(key[at])) for part, at in _grouped((key * np.uint64(self.buckets)) >> _KEY_BITS)]
         return pa.table({"part": pa.array([p for p, _ in parts], pa.int64()), "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int64()),
                          "keys": pa.array([k for _, k in parts], pa.binary())})
 
     def shared(self, table: pa.Table) -> pa.Table:
         """For each chunk, its anchors that other documents have; the last bit tells those in very many chunks."""
-        sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        sent = [_unpacked_keys(k) for k in table["keys"].to_pylist()]
         keys = np.concatenate(sent)
         names, at, times = np.unique(keys | np.uint64(1), return_inverse=True, return_counts=True)
         several = np.zeros(len(names), bool)
         several[at[(keys & np.uint64(1)) == 1]] = True
-        answer = np.where((several | (times > 1))[at], names[at] ^ (times <= _SPREAD_CHUNKS)[at].astype(np.uint64), np.uint64(0))
-        answers = np.split(answer, np.cumsum([len(k) for k in sent])[:-1])
-        return pa.table({"chunk": table["chunk"], "keys": pa.array([a[a != 0].tobytes() for a in answers], pa.binary())})
+        answer = names[at] ^ (times <= _SPREAD_CHUNKS)[at].astype(np.uint64)
+        ends = np.cumsum([len(k) for k in sent])[:-1]
+        answers = zip(np.split(answer, ends), np.split((several | (times > 1))[at], ends))
+        return pa.table({"chunk": table["chunk"], "keys": pa.array([_packed_keys(a[found]) for a, found in answers], pa.binary())})
 
     def passages(self, table: pa.Table, answers: pa.Table) -> pa.Table:
         """Text around shared anchors, by bucket: number of the text in its chunk, place, length, doc_id and key."""
-        known = np.sort(np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64))
+        known = np.sort(np.concatenate([np.empty(0, np.uint64), *map(_unpacked_keys, answers["keys"].to_pylist())]))
         texts, ids = _in_order(table)
         parts = [(np.empty((0, 5), np.int64), np.empty(0, np.uint8))]
         for w in (Windows(b, self.size) for b in _blocks(texts, self.size - 1) if len(known)):
@@ -352,6 +386,7 @@ class _Steps:
         sent = np.flatnonzero(~repeated)
         buckets = (about[sent, 4].view(np.uint64) >> np.uint64(8)) % np.uint64(self.buckets)
         chunk = table["chunk"][0].as_py() if len(table) else None
+        about[:, 4] &= 0xFFFFFFFF  # enough to tell the anchors of one bucket apart
         rows = [(chunk % self.buckets, b"", b"", _packed(done))] if len(done) else []
         for bucket, places in _grouped(buckets):
             own = sent[places]
@@ -409,6 +444,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     chunks, buckets = total // _CHUNK_BYTES + 1, total // _BUCKET_BYTES + 1
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    rows = rows.mapInArrow(_packed_rows, "chunk long, rows binary")
     by_chunk = rows.repartition(int(max(8, chunks // 4)), "chunk").groupBy("chunk")
     step = _Steps(min_bytes, buckets)
 

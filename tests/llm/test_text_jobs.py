@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -68,6 +69,18 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_anchors_of_repeated_passages_travel_in_few_bytes():
+    rng = np.random.default_rng(5)
+    batch = pa.RecordBatch.from_pydict({"chunk": [0] * 100, "doc_id": list(range(100)), "text": [rng.bytes(20_000) for _ in range(100)]})
+    chunk = pa.Table.from_batches(repeated_passages._packed_rows(iter([batch])))
+    steps = repeated_passages._Steps(50, 4)
+    sent = steps.anchors(chunk)["keys"].to_pylist()
+    keys = [repeated_passages._unpacked_keys(k) for k in sent]
+    assert all((np.diff(k) > 0).all() for k in keys)
+    anchors = sum(map(len, keys))
+    assert anchors > 2_000_000 / 20 and sum(map(len, sent)) < 4.5 * anchors
+
+
 def test_simhash_groups(docs, rows, empty):
     found = by_id(simhash.near_duplicates(docs), "fingerprint", "component_id")
     prints = {}
