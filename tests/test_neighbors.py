@@ -2,10 +2,13 @@
 
 import math
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyjoin.operators.neighbors import k_nearest
+from skyjoin.session import checkpointed
 
 
 def nearest(spark, asked, known, k, **sizes):
@@ -38,3 +41,14 @@ def test_few_known_rows(spark):
     assert nearest(spark, [[0, 0, 0]], [], 5) == {} and nearest(spark, [], [[1, 0, 0]], 5) == {}
     with pytest.raises(ValueError, match="positive"):
         nearest(spark, [[0, 0, 0]], [[1, 0, 0]], 0)
+
+
+def test_many_rows_are_searched_in_good_time(spark):
+    columns = [f"m{i}" for i in range(5)]
+    rows = checkpointed(spark.range(20_000).select("id", *[F.randn(i).alias(c) for i, c in enumerate(columns)]))
+    known = rows.select(F.col("id").cast("string").alias("b"), F.col("id").alias("v"), *columns)
+    start = time.time()
+    found = k_nearest(rows, known, columns, 10, asked_key="id", known_key="b", value="v")
+    itself = F.element_at("nearest", 1)
+    assert found.where((itself["v"] == F.col("id")) & (itself["distance"] == 0) & (F.size("nearest") == 10)).count() == 20_000
+    assert time.time() - start < 90
