@@ -126,7 +126,7 @@ def refresh_layout(spark: SparkSession, store: str, survey: str, fresh: DataFram
         stored = layout_schema(read_description(spark, old)["schema"])
         kept = layout_rows(spark, old, stored).where(in_changed).join(gone_ids, "object_id", "left_anti").drop(GROUP_COLUMN)
         rows = kept.withColumn("healpix", F.col("healpix").cast("long")).unionByName(come.drop("source_file"))
-        write_cells(with_groups(spark, rows, changed_index), path,
+        write_cells(with_groups(spark, rows, changed_index), changed_index.count(), path,
                     f"Cells of the published {survey} layout that a delivery changed; {CELLS_FOLDER} names the folders of all.")
         index.write.parquet(f"{path}/{INDEX_FOLDER}")
         changes.write.parquet(f"{path}/{CHANGES_FOLDER}")
