@@ -111,3 +111,11 @@ def test_a_region_is_written_with_all_columns(spark, data_dir):
     full = spark.read.parquet(next(f for f in written if f.endswith("/images")))
     assert set(full.columns) == {*published_images(spark, folder).columns, "sep_arcsec"}
     assert stored.extract_sky_region(spark, folder, 1.0, -89.0, 1.0).count() == 0
+
+
+def test_tasks_that_write_a_layout_hold_few_objects_however_well_they_compress(spark, tmp_path):
+    objects = spark.range(40_000).select(F.col("id").cast("string").alias("object_id"), (F.col("id") % 360).cast("double").alias("ra"), F.lit(0.0).alias("dec"),
+                                         (F.col("id") % 200).alias("healpix"), F.array_repeat(F.lit(0.0), 500).alias("payload"))
+    layout = indexing.write_layout(spark, objects, indexing.index_rows(objects), str(tmp_path / "layout"), "Made up.")
+    written = spark.read.parquet(layout).groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count()
+    assert written.agg(F.sum("count"), F.count("*") >= 30, F.max("count") <= 3_000).first() == (40_000, True, True)
