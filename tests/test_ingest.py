@@ -75,6 +75,23 @@ def test_publish_needs_exactly_one_usable_entry(spark):
     assert [r.object_id for r in published(joined, SHAPED_SPECTRA_COLUMNS).collect()] == ["1"]
 
 
+@pytest.mark.parametrize("options, join", [({}, "BroadcastHashJoin"), ({"max_broadcast": 0}, "ShuffledHashJoin")])
+def test_catalog_is_attached_without_sorting_payloads(spark, capsys, options, join):
+    rows = spark.createDataFrame([("1", [1.0]), ("2", [2.0]), ("3", None), (None, None)], "object_id string, payload array<double>")
+    cat = spark.createDataFrame([("1", 10.0, 20.0, 1241), ("2", 10.0, 20.0, 1241), ("2", 10.0, 20.0, 1241)], SPEC_CATALOG_SCHEMA)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a catalog that Spark would not broadcast by itself
+    try:
+        joined = attach_catalog(rows, catalog_entries(cat, **options), "object_id")
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert join in plan and "SortMergeJoin" not in plan
+        assert {r.object_id: (r.payload, r.reason) for r in joined.collect()} == {
+            "1": ([1.0], None), "2": ([2.0], "repeated_entries"), "3": (None, "no_entry"), None: (None, "no_entry")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_compare_reports_missing_extra_and_changed_columns(spark):
     schema = "object_id string, a double, b array<float>, healpix long"
     old = spark.createDataFrame([("1", 1.0, [1.0], 5), ("2", float("nan"), [float("nan")], 5),
