@@ -2,11 +2,12 @@
 
 Pages of one host share a layout.  The element tree of every page is aligned
 with that of one typical page of its host by simple tree matching (Yang, 1991),
-which gives each piece of text a slot.  Slots whose text is the same on most
-pages belong to the template; those whose text varies hold content.  What
-elements say about themselves (navigation, footers, adverts, comments and so
-on) settles which of it is the article, and nothing in an article element is
-ever taken for template.
+which gives each piece of text a slot.  Where the typical page names its article,
+that slot is where the articles of the host stand, also on pages of the same layout
+that do not name theirs.  Of the others, slots whose text is the same on most pages belong to the
+template; those whose text varies hold content.  Elements that say that they are
+something else (navigation, footers, adverts, comments and so on) never count, and
+nothing in a page's own article element is ever taken for template.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from skyjoin.llm.tables import read_table, stored
 
 TEMPLATE_SHARE = 0.5  # a slot is template if one text fills it on more than this share of the pages that have it, and on two at least
 _DEEPEST = 50  # elements further down count as part of the one there
+ARTICLE = -1  # the slot of text in article and main elements
 
 _TAG_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
 _TAG_STOP = re.compile("[>\"']")
@@ -61,6 +63,8 @@ _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 _DOUBTFUL = {"search"}
 # Elements that often follow each other; neighbours of one name share a slot.
 _RUNS = {"p", "li", "tr", "td", "th", "dt", "dd", "blockquote", "pre"}
+# Elements that may hold the article where a page does not name it.
+_BOXES = {"div", "section"}
 
 
 @dataclass
@@ -77,13 +81,14 @@ class Block:
 class Page:
     """Blocks of text in page order, and the tree that they hang in.
 
-    A node is a list of its name and its children; a text node ("#") has a
-    hash of its text and the blocks it is made of.  Articles and main elements
-    have no children here, as they take no part in the alignment.
+    A node is a list of its name, its children and whether it is a box with most
+    of the text of a page that names no article; a text node ("#") has a hash of
+    its text and the blocks it is made of.  An article or main element ("*") has
+    one text node for all that is in it, with 0 for a hash.
     """
 
     blocks: list[Block] = field(default_factory=list)
-    tree: list = field(default_factory=lambda: ["", []])
+    tree: list = field(default_factory=lambda: ["", [], False])
 
 
 class _Tags:
@@ -167,12 +172,11 @@ def read_page(page: str) -> Page:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                if not within:
-                    if not node[1] or node[1][-1][0] != "#":
-                        node[1].append(["#", 0, []])
-                    leaf = node[1][-1]
-                    leaf[1] = xxhash.xxh64_intdigest(text, leaf[1])
-                    leaf[2].append(len(found.blocks))
+                if not node[1] or node[1][-1][0] != "#":
+                    node[1].append(["#", 0, []])
+                leaf = node[1][-1]
+                leaf[1] = 0 if within else xxhash.xxh64_intdigest(text, leaf[1])
+                leaf[2].append(len(found.blocks))
                 found.blocks.append(Block(text, within, around))
 
     def pop(depth: int) -> None:
@@ -206,7 +210,7 @@ def read_page(page: str) -> Page:
             hidden = None
         gone, within, around, node = stack[-1][1:] if stack else outside
         if not closing:
-            labels = _labels(attributes)
+            labels, named = _labels(attributes), within > 0
             gone = gone or hidden is not None or name in _ASIDE or name == "header" and not within
             if name == "main":
                 within, around = max(within, 1), ()
@@ -216,9 +220,10 @@ def read_page(page: str) -> Page:
             elif name not in ("html", "body") and not _BESIDE.isdisjoint(labels):
                 around = (*around, len(areas))
                 areas.append((within, not _READERS.isdisjoint(labels), _BESIDE & labels <= _DOUBTFUL))
-            if not gone and not within and len(stack) < _DEEPEST:
-                if not (name in _RUNS and node[1] and node[1][-1][0] == name):
-                    node[1].append([name, []])
+            if not gone and not named and (within or len(stack) < _DEEPEST):
+                kind = "*" if within else name
+                if not (kind in _RUNS and node[1] and node[1][-1][0] == kind):
+                    node[1].append([kind, [], False])
                 node = node[1][-1]
             stack.append((name, gone, within, around, node))
             opened[name] += 1
@@ -235,13 +240,26 @@ def read_page(page: str) -> Page:
     kept = {a for a, (inside, _, doubtful) in enumerate(areas) if sizes[a] > most and (inside or doubtful) and not (article and inside < 2)}
     for block in found.blocks:
         block.beside = not kept.issuperset(block.areas)
+
+    left = [0 if block.beside else len(block.text) for block in found.blocks]
+    most = sum(left) / 2
+
+    def mark_boxes(node: list) -> int:
+        if node[0] == "#":
+            return sum(left[i] for i in node[2])
+        size = sum(map(mark_boxes, node[1]))
+        node[2] = node[0] in _BOXES and size > most
+        return size
+
+    if not any(block.inside and not block.beside for block in found.blocks):
+        mark_boxes(found.tree)
     return found
 
 
 def numbered(tree: list) -> list:
     """The tree as a host's reference: its text nodes have a slot number in place of blocks."""
     slots = iter(range(1 << 60))
-    copy = lambda node: [node[0], node[1], next(slots)] if node[0] == "#" else [node[0], [copy(child) for child in node[1]]]
+    copy = lambda node: [node[0], node[1], next(slots) if node[1] else ARTICLE] if node[0] == "#" else [node[0], [copy(child) for child in node[1]], node[2]]
     return copy(tree)
 
 
@@ -250,7 +268,14 @@ def align(reference: list, tree: list) -> list[tuple[int, list]]:
 
     Nodes match if they have one name and their parents match, in order; the
     alignment with the most matching nodes counts, where equal texts count twice.
+    A box with most of a page's text also matches an article, with all its nodes.
     """
+    def whole(node: list) -> tuple[int, tuple]:
+        if node[0] == "#":
+            return 2, ((ARTICLE, node),)
+        inner = [whole(child) for child in node[1]]
+        return 1 + sum(score for score, _ in inner), tuple(pairs for _, pairs in inner)
+
     def match(a: list, b: list) -> tuple[int, tuple]:
         if a[0] == "#":
             return 1 + (a[1] == b[1]), (a[2], b)
@@ -259,8 +284,8 @@ def align(reference: list, tree: list) -> list[tuple[int, list]]:
             above, row = row, row[:1]
             for j, y in enumerate(b[1]):
                 best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-                if x[0] == y[0]:
-                    score, pairs = match(x, y)
+                if x[0] == y[0] or x[0] == "*" and y[0] != "#" and y[2]:
+                    score, pairs = match(x, y) if x[0] == y[0] else whole(y)
                     if above[j][0] + score > best[0]:
                         best = above[j][0] + score, (above[j][1], pairs)
                 row.append(best)
@@ -276,16 +301,25 @@ def align(reference: list, tree: list) -> list[tuple[int, list]]:
     return found
 
 
+def _slots(reference: list) -> set[int]:
+    return {reference[2]} if reference[0] == "#" else set().union(*map(_slots, reference[1]))
+
+
 def main_text(page: str, reference: list | None = None, template: Collection[int] = ()) -> str:
     """The article of one page, given its host's reference tree and which slots of it are template.
 
-    Where a page has article or main elements, only their text counts.  A page
+    Where a page has article or main elements, only their text counts.  Where it
+    has none, but text in all places of its host's reference and nowhere else, only
+    that in the article's place does.  Other pages lose what is template.  A page
     without an article gives an empty text.
     """
     read = read_page(page)
-    dropped = {b for slot, node in align(reference, read.tree) if slot in template for b in node[2]} if reference and template else ()
-    found = [b for i, b in enumerate(read.blocks) if not b.beside and i not in dropped]
-    return " ".join(b.text for b in [b for b in found if b.inside] or found)
+    slots = {b: slot for slot, node in align(reference, read.tree) for b in node[2]} if reference else {}
+    found = [(slots.get(i, ARTICLE if b.inside else None), b) for i, b in enumerate(read.blocks) if not b.beside]
+    filled = {slot for slot, _ in found}
+    if ARTICLE in filled and (any(b.inside for _, b in found) or None not in filled and _slots(reference) <= set(slots.values())):
+        return " ".join(b.text for slot, b in found if slot == ARTICLE)
+    return " ".join(b.text for slot, b in found if slot not in template)
 
 
 def _signed(name: str) -> int:
@@ -293,7 +327,7 @@ def _signed(name: str) -> int:
 
 
 def host_wrappers(pages: DataFrame, share: float = TEMPLATE_SHARE) -> DataFrame:
-    """(host, reference, template): a typical tree of each host, as JSON, and its slots that are template.
+    """(host, reference, template): a typical tree of each host, as JSON, and its slots that are template (null: none).
 
     The reference is a page with the host's most common tree.  All pages are
     aligned with it, wherever they lie, and only counts are brought together.
@@ -311,7 +345,7 @@ def host_wrappers(pages: DataFrame, share: float = TEMPLATE_SHARE) -> DataFrame:
         for batch in batches:
             counts = Counter()
             for host, reference, tree in zip(*(batch[c].to_pylist() for c in ("host", "reference", "tree"))):
-                counts.update((host, slot, node[1]) for slot, node in align(json.loads(reference), json.loads(tree)))
+                counts.update((host, slot, node[1]) for slot, node in align(json.loads(reference), json.loads(tree)) if slot != ARTICLE)
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.int32()),
                                               pa.array([k[2] - (1 << 63) for k in counts], pa.int64()), pa.array(counts.values(), pa.int64())], ["host", "slot", "text", "n"])
 
@@ -321,7 +355,7 @@ def host_wrappers(pages: DataFrame, share: float = TEMPLATE_SHARE) -> DataFrame:
     counts = found.join(references, "host").select("host", "reference", "tree").mapInArrow(slots, "host string, slot int, text long, n long")
     counts = counts.groupBy("host", "slot", "text").agg(F.sum("n").alias("n")).groupBy("host", "slot").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
     template = counts.where((F.col("most") > 1) & (F.col("most") > share * F.col("all"))).groupBy("host").agg(F.collect_list("slot").alias("template"))
-    return references.join(template, "host").select("host", "reference", "template")
+    return references.join(template, "host", "left").select("host", "reference", "template")
 
 
 def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE) -> DataFrame:

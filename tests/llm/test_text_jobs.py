@@ -332,6 +332,23 @@ def test_unlabelled_menus_go_and_repeated_articles_stay(spark):
     assert [texts[500 + i] for i in range(3)] == [f"Same {story(i // 2)} {i}" for i in range(3)]
 
 
+def test_articles_without_a_name_are_found_where_their_host_has_them(spark):
+    named = lambda n: f"<body><div>Tip {n}</div><article><h1>Title {n}</h1><p>A long story {n}</article><div>Read {n} more</div>"
+    rows = [(i, f"http://a.example/{i}", named(i)) for i in range(6)]
+    rows += [(i, f"http://a.example/{i}", page) for i, page in [
+        (10, "<body><div>Tip 10</div><div><h1>Title 10</h1><p>A long story 10</div><div>Read 10 more</div>"),
+        (11, "<body><div><h1>Title 11</h1><p>A long story 11</div>"),
+        (12, "<body><p>Another layout<table><td>with its story</table>"),
+        (13, "<body><div>Tip 13</div><section><article>One</article><article>Two</article></section>"),
+        (14, "<body><div>A story that begins here</div><div>goes on</div><div>and ends</div><div>.</div>"),
+    ]]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    texts = {r.page_id: r.main_text for r in found.collect()}
+    assert all(texts[i] == f"Title {i} A long story {i}" for i in (*range(6), 10, 11))
+    assert texts[12] == "Another layout with its story" and texts[13] == "One Two"
+    assert texts[14] == "A story that begins here goes on and ends ."
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "c", "f", '{"b":1, "a":"x"}', "b"), (1, "b", "f", '{"a":3}', "a"), (1, "b", "f", '{"a":3}', "a"), (1, "a", "g", "[1]", None),
              (1, "x", "f", '{"a":"q","z":1}', "y"), (1, "y", "f", "{}", "x"), (None, "a", "f", "{}", None)]
